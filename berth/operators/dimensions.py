@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.timecalc import date_key, year_month
 from ..schemas import CONTAINER_DIM_COLUMNS, UNKNOWN
@@ -122,7 +123,8 @@ def scd1_upsert(target: DataFrame | None, source: DataFrame, keys: list[str], at
 def with_unknown(dim: DataFrame, unknown: dict) -> DataFrame:
     """Add the unknown member (a literal row) to a dimension, unless it is already there."""
     spark = dim.sparkSession
-    row = spark.createDataFrame([tuple(unknown.get(f.name) for f in dim.schema.fields)], dim.schema)
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in dim.schema.fields])
+    row = spark.createDataFrame([tuple(unknown.get(f.name) for f in dim.schema.fields)], nullable)
     key = dim.columns[0]
     return dim.filter(F.col(key) != F.lit(unknown[key])).unionByName(row)
 

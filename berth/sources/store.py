@@ -39,13 +39,13 @@ class TableStore:
         self._load()
 
     # --- ledger --------------------------------------------------------------
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def _load(self):
-        try:
-            rows = self.spark.read.schema(_LEDGER_SCHEMA).json(self._ledger).collect()
-        except Exception as exc:  # a new warehouse has no ledger yet
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            rows = []
+        rows = self.spark.read.schema(_LEDGER_SCHEMA).json(self._ledger).collect() if self._exists(self._ledger) else []
         for r in sorted(rows, key=lambda r: r["seq"]):
             self._apply(json.loads(r["payload"]))
             self._seq = max(self._seq, r["seq"])
