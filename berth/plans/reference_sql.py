@@ -26,4 +26,4 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete SQL for one query: the layer definitions followed by its SELECT."""
-    return f"WITH {_read(LAYERS)}\n{_read(name)}"
+    return f"WITH RECURSIVE {_read(LAYERS)}\n{_read(name)}"

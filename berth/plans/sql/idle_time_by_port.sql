@@ -1,0 +1,19 @@
+, seq AS (
+    SELECT port_code, event_type, event_ts,
+           lead(event_type) OVER (PARTITION BY container_no ORDER BY event_ts, event_id) AS next_type,
+           lead(event_ts) OVER (PARTITION BY container_no ORDER BY event_ts, event_id) AS next_ts
+    FROM fact WHERE container_no <> 'UNKNOWN'
+),
+periods AS (
+    SELECT port_code, date_diff('minute', event_ts, next_ts) AS minutes
+    FROM seq WHERE event_type = 'GTIN' AND next_type = 'LOAD'
+)
+SELECT port_code, count(*) AS idle_periods,
+       CAST(round(CAST(sum(minutes) AS DECIMAL(38, 10)) / (count(*) * 1440), 2) AS DECIMAL(10, 2)) AS avg_idle_days,
+       CAST(round(CAST(max(minutes) AS DECIMAL(38, 10)) / 1440, 2) AS DECIMAL(10, 2)) AS max_idle_days
+FROM periods GROUP BY port_code
+UNION ALL
+SELECT 'ALL', count(*),
+       CAST(round(CAST(sum(minutes) AS DECIMAL(38, 10)) / (count(*) * 1440), 2) AS DECIMAL(10, 2)),
+       CAST(round(CAST(max(minutes) AS DECIMAL(38, 10)) / 1440, 2) AS DECIMAL(10, 2))
+FROM periods HAVING count(*) > 0

@@ -1,0 +1,17 @@
+, monthly AS (
+    SELECT customer_id, year(start_date) * 12 + month(start_date) - 1 AS m, count(*) AS n,
+           count(*) FILTER (WHERE charge_days > 7) AS n_over
+    FROM charges WHERE charge_type = 'DETENTION' AND NOT is_open GROUP BY ALL
+),
+qual AS (SELECT * FROM monthly WHERE n >= 10 AND n_over * 4 >= n * 3),
+islands AS (SELECT *, m - row_number() OVER (PARTITION BY customer_id ORDER BY m) AS grp FROM qual),
+runs AS (
+    SELECT customer_id, count(*) AS k, min(m) AS m_from, max(m) AS m_to,
+           avg(CAST(n_over AS DECIMAL(38, 18)) * 100 / n) AS avg_share
+    FROM islands GROUP BY customer_id, grp HAVING count(*) >= 3
+)
+SELECT r.customer_id, coalesce(s.customer_name, 'Unknown') AS customer_name, CAST(r.k AS INTEGER) AS consecutive_months,
+       printf('%04d-%02d', r.m_from // 12, r.m_from % 12 + 1) AS from_month,
+       printf('%04d-%02d', r.m_to // 12, r.m_to % 12 + 1) AS to_month,
+       CAST(round(r.avg_share, 1) AS DECIMAL(5, 1)) AS avg_pct_over_free_time
+FROM runs r LEFT JOIN stg_shippers s ON s.customer_id = r.customer_id

@@ -1,0 +1,16 @@
+, monthly AS (
+    SELECT customer_name, strftime(start_date, '%Y-%m') AS year_month, sum(charge_usd) AS month_usd
+    FROM named_charges GROUP BY ALL
+),
+totals AS (SELECT customer_name, sum(month_usd) AS total FROM monthly GROUP BY customer_name),
+top5 AS (SELECT * FROM totals ORDER BY total DESC, customer_name ASC LIMIT 5),
+run AS (
+    SELECT m.customer_name, m.year_month, m.month_usd, t.total,
+           sum(m.month_usd) OVER (PARTITION BY m.customer_name ORDER BY m.year_month) AS running_usd
+    FROM monthly m JOIN top5 t ON t.customer_name = m.customer_name
+)
+SELECT customer_name, year_month, CAST(month_usd AS DECIMAL(18, 2)) AS month_usd,
+       CAST(running_usd AS DECIMAL(18, 2)) AS running_usd,
+       CASE WHEN total <> 0 THEN CAST(round(CAST(running_usd AS DECIMAL(38, 10)) * 100 / total, 1) AS DECIMAL(5, 1)) END
+           AS pct_of_customer_total
+FROM run
