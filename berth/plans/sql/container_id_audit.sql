@@ -15,5 +15,5 @@ digits AS (
     FROM ids
 )
 SELECT c AS container_no, event_count, expected_digit,
-       coalesce(expected_digit = CAST(substr(c, 11, 1) AS INTEGER), FALSE) AS is_valid
+       coalesce(expected_digit = try_cast(substr(c, 11, 1) AS INTEGER), FALSE) AS is_valid
 FROM digits
