@@ -165,11 +165,9 @@ class Warehouse:
                            self.run_id)
         prev_c = self.store.read("dim_container")
         changes = st("container_changes")
-        obs = _count_obs("chg")
-        cdim = dims.container_dimension(prev_c, st("containers"), changes.observe(obs, F.count(F.lit(1)).alias("n")))
+        cdim = dims.container_dimension(prev_c, st("containers"), changes)
         self.store.replace("dim_container", cdim, self.run_id)
-        n = obs.get["n"]
-        return {"read": n, "inserted": None, "rejected": None}
+        return {"read": changes.count(), "inserted": None, "rejected": None}
 
     def load_event_fact(self) -> dict:
         """Staged batches past the fact mark, resolved and upserted; appended when no id is already known."""
