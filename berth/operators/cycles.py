@@ -18,14 +18,18 @@ NO_DISC = "no DISC event"
 SEQUENCE_ERROR = "sequence error"
 
 
-def build_cycles(fact: DataFrame, container_dim: DataFrame) -> DataFrame:
+def build_cycles(fact: DataFrame, container_dim: DataFrame | None = None) -> DataFrame:
     """One row per container number and booking with milestone times and attributes of the earliest DISC.
 
-    Events are aggregated first (partial aggregation before the shuffle), and the
-    container type is joined after, on the DISC version: one lookup per cycle
-    rather than per event.
+    Milestone events are hash-partitioned on the container number once; that
+    single exchange serves this aggregate and the numbering window after it.
+    A container has a handful of bookings, so no partition grows with a key.
+    The container type of the DISC version is read from the fact when it
+    carries one, else looked up in ``container_dim`` after aggregating.
     """
     ev = fact.filter((F.col("container_no") != F.lit(UNKNOWN)) & F.col("event_type").isin(MILESTONES))
+    has_type = "container_type" in fact.columns
+    ev = ev.repartition("container_no")
     is_disc = F.col("event_type") == "DISC"
     cycles = ev.groupBy("container_no", "booking_ref").agg(
         F.min(F.when(is_disc, F.col("event_ts"))).alias("disc_ts"),
@@ -35,14 +39,18 @@ def build_cycles(fact: DataFrame, container_dim: DataFrame) -> DataFrame:
             F.col("event_ts").alias("ts"), F.col("event_id").alias("id"),
             F.col("version_from").alias("version_from"), F.col("customer_id").alias("customer_id"),
             F.col("port_code").alias("port_code"),
+            (F.col("container_type") if has_type else F.lit(None).cast("string")).alias("container_type"),
         ))).alias("_disc"),
     )
-    types = container_dim.filter(F.col("container_sk") != -1).select(
-        F.col("container_no").alias("_cno"), F.col("valid_from").alias("_vf"), "container_type"
-    )
-    cycles = cycles.join(
-        types, (F.col("container_no") == F.col("_cno")) & (F.col("_disc.version_from") == F.col("_vf")), "left"
-    )
+    if has_type:
+        cycles = cycles.withColumn("container_type", F.col("_disc.container_type"))
+    else:
+        types = container_dim.filter(F.col("container_sk") != -1).select(
+            F.col("container_no").alias("_cno"), F.col("valid_from").alias("_vf"), "container_type"
+        )
+        cycles = cycles.join(
+            types, (F.col("container_no") == F.col("_cno")) & (F.col("_disc.version_from") == F.col("_vf")), "left"
+        )
     return cycles.select(
         "container_no", "booking_ref", "disc_ts", "gtot_ts", "gtin_ts", "container_type",
         F.col("_disc.customer_id").alias("customer_id"), F.col("_disc.port_code").alias("port_code"),
@@ -70,13 +78,14 @@ def label_and_number(cycles: DataFrame) -> DataFrame:
     handful of cycles, so no window partition grows with the data.
     """
     labelled = cycles.withColumn("exclude_reason", exclude_reason())
-    w = Window.partitionBy("container_no", F.col("exclude_reason").isNull()).orderBy("disc_ts", "booking_ref")
+    # Valid cycles sort first, so their numbers run 1, 2, ... regardless of excluded ones.
+    w = Window.partitionBy("container_no").orderBy(F.col("exclude_reason").isNotNull(), "disc_ts", "booking_ref")
     return labelled.withColumn(
         "cycle_no", F.when(F.col("exclude_reason").isNull(), F.row_number().over(w)).cast("int")
     ).select(*CYCLE_STORE_COLUMNS)
 
 
-def event_cycles(fact: DataFrame, container_dim: DataFrame) -> DataFrame:
+def event_cycles(fact: DataFrame, container_dim: DataFrame | None = None) -> DataFrame:
     return label_and_number(build_cycles(fact, container_dim))
 
 
@@ -92,8 +101,10 @@ def charge_clocks(cycles: DataFrame, as_of) -> DataFrame:
     below 1 when ``as_of`` precedes the start. ``as_of`` may be a date or a
     column (for example :func:`default_as_of`).
     """
-    asof = as_of if isinstance(as_of, F.Column) else F.lit(as_of).cast("date")
-    valid = cycles.filter(F.col("exclude_reason").isNull())
+    given = as_of if isinstance(as_of, F.Column) else F.lit(as_of).cast("date")
+    # Evaluated once per row set, so a scalar subquery runs once rather than once per use.
+    valid = cycles.filter(F.col("exclude_reason").isNull()).withColumn("_as_of", given)
+    asof = F.col("_as_of")
     disc_d, gtot_d, gtin_d = (F.to_date(c) for c in ("disc_ts", "gtot_ts", "gtin_ts"))
     clocks = F.array(
         F.struct(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timecalc import date_key
-from ..schemas import FACT_COLUMNS, UNKNOWN
+from ..schemas import FACT_COLUMNS, FACT_STORE_COLUMNS, UNKNOWN
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "container_no", ts: str = "event_ts") -> DataFrame:
@@ -22,7 +22,8 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "contai
     residual filter is small.
     """
     v = versions.filter(F.col("container_sk") != -1).select(
-        F.col(key).alias("_v_key"), F.col("valid_from").alias("version_from"), F.col("valid_to").alias("_v_to")
+        F.col(key).alias("_v_key"), F.col("valid_from").alias("version_from"), F.col("valid_to").alias("_v_to"),
+        F.col("container_type").alias("_v_type"),
     )
     d = F.to_date(F.col(ts))
     cond = (
@@ -30,7 +31,7 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "contai
         & (F.col("version_from") <= d)
         & (F.col("_v_to").isNull() | (d < F.col("_v_to")))
     )
-    return facts.join(v, cond, "left").drop("_v_key", "_v_to")
+    return facts.join(v, cond, "left").drop("_v_key", "_v_to").withColumnRenamed("_v_type", "container_type")
 
 
 def resolve_dimensions(staged: DataFrame, container_dim: DataFrame, ports: DataFrame, shipments: DataFrame,
@@ -63,6 +64,7 @@ def resolve_dimensions(staged: DataFrame, container_dim: DataFrame, ports: DataF
         F.coalesce(F.col("_vid"), F.lit(UNKNOWN)).alias("vessel_id"),
         date_key("event_ts").alias("date_key"),
         "event_type", "event_ts", "booking_ref", "voyage_no",
+        "container_type",
     )
 
 
@@ -92,12 +94,14 @@ def classify_upsert(target_ids: DataFrame, source: DataFrame, target: DataFrame
 
 def upsert_facts(target: DataFrame | None, source: DataFrame) -> DataFrame:
     """Whole fact after an upsert by ``event_id``: new ids inserted, changed rows replaced, the rest kept."""
-    src = source.select(*FACT_COLUMNS)
+    stored = "container_type" in source.columns and (target is None or "container_type" in target.columns)
+    cols = FACT_STORE_COLUMNS if stored else FACT_COLUMNS
+    src = source.select(*cols)
     if target is None:
         return src
     labelled = classify_upsert(None, src, target)
     writes = labelled.filter(F.col("_action") != "same").drop("_action")
-    kept = target.select(*FACT_COLUMNS).join(writes.select("event_id"), "event_id", "left_anti")
+    kept = target.select(*cols).join(writes.select("event_id"), "event_id", "left_anti")
     return kept.unionByName(writes)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import cleanse, cycles as cyc, dimensions as dims, facts, quality, rating
-from ..schemas import CHARGE_STORE_COLUMNS, FACT_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+from ..schemas import CHARGE_STORE_COLUMNS, FACT_STORE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 from ..sources import events as ev_src
 from ..sources import tables as src
 from ..sources.store import TableStore
@@ -60,7 +60,8 @@ class Warehouse:
 
     # --- plumbing --------------------------------------------------------------
     def _log(self, rows: list[tuple]):
-        self.store.append("run_log", self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1))
+        names = RUN_LOG_SCHEMA.fieldNames()
+        self.store.commit(logs={"run_log": [dict(zip(names, r)) for r in rows]})
 
     def _step(self, name: str, fn, stop_after: str | None = None):
         """Run one step, log it (success or failure with the error) and stop the job on failure."""
@@ -79,8 +80,20 @@ class Warehouse:
         return counters
 
     def table(self, name: str) -> DataFrame | None:
+        if name == "run_log":
+            return self.run_log()
         return self.store.read(name)
 
+    def run_log(self) -> DataFrame:
+        """The run log: one row per step and run, kept in the ledger."""
+        rows = []
+        for r in self.store.log_rows("run_log"):
+            rows.append(tuple(
+                _dt.datetime.fromisoformat(r[f.name]) if isinstance(f.dataType, T.TimestampType) and r[f.name] else r[f.name]
+                for f in RUN_LOG_SCHEMA.fields
+            ))
+        return self.spark.createDataFrame(rows, RUN_LOG_SCHEMA)
+
     def _staged_snapshot(self, table: str) -> DataFrame:
         return self.store.read(f"stg_{table}")
 
@@ -193,7 +206,7 @@ class Warehouse:
             seg = self.store.write_segment("event_fact", out, self.run_id)
             self.store.commit({"event_fact": {"mode": "append", "segments": [seg]}}, {"fact_mark": new_mark})
         else:
-            merged = facts.upsert_facts(target.select(*FACT_COLUMNS), resolved).withColumn("batch_id", stamp)
+            merged = facts.upsert_facts(target.select(*FACT_STORE_COLUMNS), resolved).withColumn("batch_id", stamp)
             seg = self.store.write_segment("event_fact", merged.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
             self.store.commit({"event_fact": {"mode": "replace", "segments": [seg]}}, {"fact_mark": new_mark})
         return {"read": obs.get["n"] if matches == 0 else None, "inserted": obs.get["n"], "rejected": 0}

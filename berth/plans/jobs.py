@@ -9,7 +9,6 @@ session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from ..operators import cleanse, dimensions as dims, quality, rating
 from ..schemas import CHARGE_COLUMNS, CHECK_COLUMNS, CYCLE_COLUMNS, FACT_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
 from ..sources import events as ev_src
 from ..sources import tables as src
+from ..sources.store import shared_folder
 from . import analytics, audit, marts
 from .daily import Warehouse
 from .model import Model
@@ -25,14 +25,6 @@ from .model import Model
 INCREMENTAL_SPLIT = _dt.date(2026, 3, 31)
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; the warehouse needs a shared folder")
-    return f"{base.rstrip('/')}/berth/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def new_warehouse(spark: SparkSession, folder: str, **kw) -> Warehouse:
     return Warehouse(spark, shared_folder(spark, "warehouse"), folder, **kw)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import cleanse, cycles as cyc, dimensions as dims, facts, quality, rating
 from ..sources import events as ev_src
 from ..sources import tables as src
+from ..sources.store import shared_folder
 
 # Fixed update time for dimensions built by a model: they are derived, not maintained.
 MODEL_TIME = _dt.datetime(2000, 1, 1)
@@ -27,9 +28,11 @@ MODEL_TIME = _dt.datetime(2000, 1, 1)
 class Model:
     """Every warehouse layer of one full build over ``folder``, as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, folder: str, until=None, tariff: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, until=None, tariff: DataFrame | None = None,
+                 materialize: bool = True):
         self.spark, self.folder, self.until = spark, folder, until
         self._tariff_override = tariff
+        self._materialize = materialize
 
     # --- feed and staging -------------------------------------------------
     @cached_property
@@ -86,10 +89,17 @@ class Model:
     # --- fact, cycles, charges ----------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
+        """The resolved event fact. Written once to the shared folder and read back, so every report,
+        and the default ``as_of`` subquery, scans Parquet instead of re-running staging and lookups."""
         s = self.snapshot
-        return facts.resolve_dimensions(
+        fact = facts.resolve_dimensions(
             self.staged, self.container_dim, s("ports"), s("shipments"), s("shippers"), s("voyages"), s("vessels")
         )
+        if not self._materialize:
+            return fact
+        path = shared_folder(self.spark, "fact")
+        fact.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def cycles(self) -> DataFrame:

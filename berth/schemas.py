@@ -32,6 +32,9 @@ FACT_COLUMNS = [
     "event_type", "event_ts", "booking_ref", "voyage_no",
 ]
 
+# The fact as stored: the reported columns plus the container type of the resolved version.
+FACT_STORE_COLUMNS = FACT_COLUMNS + ["container_type"]
+
 CYCLE_COLUMNS = [
     "container_no", "booking_ref", "disc_ts", "gtot_ts", "gtin_ts", "container_type", "customer_id",
     "port_code", "exclude_reason", "cycle_no",

@@ -8,8 +8,10 @@ segments: an append adds a segment, a replace starts a new list. Progress marks
 cover, so rows and marks land together or not at all; a crash between the two
 leaves an orphan segment that no reader sees and a retry writes afresh.
 
-The ledger is itself an append-only JSON table written through Spark, so the
-root can be any Hadoop-compatible shared folder. One writer is assumed.
+The ledger is a folder of small JSON entries written through the Hadoop
+FileSystem API, so the root can be any Hadoop-compatible shared folder and a
+commit costs no Spark job. Small control logs (the run log) ride in the same
+entries. One writer is assumed.
 """
 
 from __future__ import annotations
@@ -18,12 +20,13 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-_LEDGER_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("payload", T.StringType()),
-])
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; the warehouse needs a shared folder")
+    return f"{base.rstrip('/')}/berth/{name}-{uuid.uuid4().hex[:12]}"
 
 
 class TableStore:
@@ -35,20 +38,36 @@ class TableStore:
         self._ledger = f"{self.root}/_ledger"
         self._segments: dict[str, list[dict]] = {}
         self._marks: dict[str, object] = {}
+        self._logs: dict[str, list[dict]] = {}
         self._seq = 0
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._load()
 
     # --- ledger --------------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+    # Ledger entries are small JSON files named by sequence number. Each is
+    # written under a temporary name and renamed into place, which is atomic on
+    # HDFS-like stores; a half-written entry is never read.
     def _load(self):
-        rows = self.spark.read.schema(_LEDGER_SCHEMA).json(self._ledger).collect() if self._exists(self._ledger) else []
-        for r in sorted(rows, key=lambda r: r["seq"]):
-            self._apply(json.loads(r["payload"]))
-            self._seq = max(self._seq, r["seq"])
+        ledger = self._Path(self._ledger)
+        if not self._fs.exists(ledger):
+            return
+        entries = []
+        for st in self._fs.listStatus(ledger):
+            name = st.getPath().getName()
+            if name.endswith(".json"):
+                entries.append((int(name[:-5]), st.getPath()))
+        for seq, path in sorted(entries):
+            stream = self._fs.open(path)
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                text = "".join(iter(reader.readLine, None))
+            finally:
+                stream.close()
+            self._apply(json.loads(text))
+            self._seq = max(self._seq, seq)
 
     def _apply(self, payload: dict):
         for table, change in payload.get("tables", {}).items():
@@ -57,15 +76,28 @@ class TableStore:
             else:
                 self._segments[table] = self._segments.get(table, []) + list(change["segments"])
         self._marks.update(payload.get("marks", {}))
+        for table, rows in payload.get("logs", {}).items():
+            self._logs[table] = self._logs.get(table, []) + list(rows)
 
-    def commit(self, tables: dict | None = None, marks: dict | None = None):
-        """Make written segments and new marks visible together, in one ledger row."""
-        payload = {"tables": tables or {}, "marks": marks or {}}
+    def commit(self, tables: dict | None = None, marks: dict | None = None, logs: dict | None = None):
+        """Make written segments, new marks and log rows visible together, in one ledger entry."""
+        text = json.dumps({"tables": tables or {}, "marks": marks or {}, "logs": logs or {}}, default=str)
         seq = self._seq + 1
-        row = self.spark.createDataFrame([(seq, json.dumps(payload, default=str))], _LEDGER_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self._ledger)
+        final = self._Path(f"{self._ledger}/{seq:012d}.json")
+        tmp = self._Path(f"{self._ledger}/_tmp-{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, final):
+            raise RuntimeError(f"could not commit ledger entry {seq} (another writer?)")
         self._seq = seq
-        self._apply(payload)
+        self._apply(json.loads(text))
+
+    def log_rows(self, table: str) -> list[dict]:
+        """Rows appended to a log table through :meth:`commit` (small control tables such as the run log)."""
+        return list(self._logs.get(table, []))
 
     # --- data ------------------------------------------------------------------
     def write_segment(self, table: str, df: DataFrame, batch_id: int | None = None, partition_by=None) -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from berth.operators.quality import QualityGateError
 from berth.plans.daily import StopRequested, Warehouse
-from berth.plans.jobs import shared_folder
+from berth.sources.store import shared_folder
 from tests.feed import TARIFF, landed, snapshot
 
 GOOD = "2026-03-0{} 10:00:00"
