@@ -16,7 +16,7 @@ the whole snapshot, so nothing is written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean, code
@@ -46,42 +46,52 @@ def _row_reason() -> Column:
     )
 
 
-def classify_events(raw: DataFrame, loaded_ids: DataFrame | None = None, sub_batch: list[str] | None = None) -> DataFrame:
+def with_arrival_order(raw: DataFrame) -> DataFrame:
+    """Add ``_file_no`` (files numbered by file date, then path) and ``_ord``, a numeric arrival order.
+
+    Files are numbered over the distinct files of the run (one row per
+    delivered file; adaptive execution sees its run-time size and broadcasts
+    it back), so ordering lines needs only a long:
+    ``_file_no * 2^32 + line_no``. Long keys keep every staging aggregate a
+    hash aggregate.
+    """
+    files = raw.select("file_date", "source_file").distinct()
+    numbered = files.withColumn("_file_no", F.row_number().over(Window.orderBy(*ARRIVAL_ORDER[:2])).cast("long"))
+    out = raw.join(numbered, ["file_date", "source_file"], "inner")
+    return out.withColumn("_ord", F.col("_file_no") * F.lit(1 << 32) + F.col("line_no").cast("long"))
+
+
+def classify_events(raw: DataFrame, loaded_ids: DataFrame | None = None, per_file: bool = False) -> DataFrame:
     """Give every line of a staging run its reject reason (null when accepted).
 
     ``raw`` holds landed lines with ``file_date``. ``loaded_ids`` is the
     ``event_id`` column of everything accepted by earlier runs.
 
-    By default the whole input is one batch. ``sub_batch`` names columns that
-    split it into consecutive batches (for example one per file, ordered by
-    file date then path): the result then equals staging those batches one
-    after another, where an id accepted by an earlier batch is a duplicate of
-    a loaded event. This lets a stream stage many files in one micro-batch.
+    By default the whole input is one batch. With ``per_file`` every file is
+    its own batch, in file order: the result then equals staging the files one
+    after another, where an id accepted by an earlier file is a duplicate of a
+    loaded event. This lets a stream stage many files in one micro-batch.
 
     Lines with no usable id bypass the deduplication joins, so a flood of blank
     ids cannot pile up on one reducer.
     """
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    lines = normalize_events(raw).withColumn("_row_reason", _row_reason()).withColumn("_ord", order)
+    lines = with_arrival_order(normalize_events(raw)).withColumn("_row_reason", _row_reason())
 
     keyless = lines.filter(F.col("n_event_id").isNull()).withColumn("reject_reason", F.col("_row_reason"))
     keyed = lines.filter(F.col("n_event_id").isNotNull())
 
-    group = ["n_event_id"] + list(sub_batch or [])
+    group = ["n_event_id"] + (["_file_no"] if per_file else [])
     # First line of each id in each batch, and whether that line is well formed.
     firsts = keyed.groupBy(*group).agg(
         F.min("_ord").alias("_first_ord"),
         F.min_by(F.col("_row_reason").isNull(), F.col("_ord")).alias("_first_ok"),
     )
     checked = keyed.join(firsts, group, "left")
-    if sub_batch:
-        # The earliest batch whose first line is well formed accepts the id.
-        batch_ord = F.struct(*[F.col(c) for c in sub_batch])
-        accepting = (
-            firsts.filter("_first_ok").groupBy("n_event_id").agg(F.min(F.struct(*[F.col(c) for c in sub_batch])).alias("_acc"))
-        )
+    if per_file:
+        # The earliest file whose first line of the id is well formed accepts it.
+        accepting = firsts.filter("_first_ok").groupBy("n_event_id").agg(F.min("_file_no").alias("_acc"))
         checked = checked.join(accepting, "n_event_id", "left").withColumn(
-            "_later_batch", F.coalesce(batch_ord > F.col("_acc"), F.lit(False))
+            "_later_batch", F.coalesce(F.col("_file_no") > F.col("_acc"), F.lit(False))
         )
     else:
         checked = checked.withColumn("_later_batch", F.lit(False))

@@ -19,8 +19,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import last_path_segment
-from ..functions.timecalc import parse_strict_date
 from ..schemas import EVENT_CSV_SCHEMA, EVENT_FIELDS, RAW_COLUMNS
 
 # Exactly events_YYYY-MM-DD.csv; the date must also be a real calendar date.
@@ -28,9 +26,14 @@ EVENT_FILE_PATTERN = r"^events_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
 
 
 def file_date_of(path_col) -> F.Column:
-    """Date in an event file name, or null when the name is not an event file name."""
-    name = last_path_segment(path_col)
-    return F.when(name.rlike(EVENT_FILE_PATTERN), parse_strict_date(F.regexp_extract(name, EVENT_FILE_PATTERN, 1)))
+    """Date in an event file name, or null when the name is not an event file name.
+
+    The pattern fixes the shape (four, two and two digits), so the cast only
+    has to reject impossible dates such as 2026-02-30.
+    """
+    path = F.col(path_col) if isinstance(path_col, str) else path_col
+    text = F.regexp_extract(F.substring_index(path, "/", -1), EVENT_FILE_PATTERN, 1)
+    return F.when(text != F.lit(""), text.try_cast("date"))
 
 
 def _as_date(d):
@@ -54,7 +57,9 @@ def eligible_lines(landed: DataFrame, until=None, from_date=None) -> DataFrame:
     # One row per path: tiny next to the lines, so the join below is broadcast at run time by AQE.
     first_delivery = lines.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
     lines = lines.join(first_delivery, ["source_file", "received_at"], "left_semi")
-    return lines.dropDuplicates(["source_file", "received_at", "line_no"]).select(*RAW_COLUMNS)
+    # Lines equal in path, delivery time and line number are exact copies, so a distinct over all columns
+    # collapses them; unlike dropDuplicates it plans as a hash aggregate with map-side combining.
+    return lines.select(*RAW_COLUMNS).distinct()
 
 
 def new_lines(eligible: DataFrame, known_paths: DataFrame | None) -> DataFrame:

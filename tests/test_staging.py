@@ -12,10 +12,10 @@ from tests.feed import landed
 GOOD = "2026-03-04 10:15:00"
 
 
-def _classify(spark, files, loaded=None, sub_batch=None):
+def _classify(spark, files, loaded=None, per_file=False):
     raw = eligible_lines(landed(spark, files))
     loaded_df = spark.createDataFrame([(x,) for x in loaded], "event_id string") if loaded is not None else None
-    out = cleanse.classify_events(raw, loaded_df, sub_batch)
+    out = cleanse.classify_events(raw, loaded_df, per_file)
     return {(r["source_file"], r["line_no"]): r["reject_reason"] for r in out.collect()}
 
 
@@ -60,7 +60,7 @@ def test_file_batches_equal_sequential_loads(spark):
     good = ("EV1", "TSTU0000001", "DISC", GOOD, "P1", "B", None)
     files = {"in/events_2026-03-04.csv": [bad, good], "in/events_2026-03-05.csv": [good, good],
              "in/events_2026-03-06.csv": [good]}
-    got = _classify(spark, files, sub_batch=["file_date", "source_file"])
+    got = _classify(spark, files, per_file=True)
     assert got[("in/events_2026-03-04.csv", 1)] == "invalid timestamp"
     assert got[("in/events_2026-03-04.csv", 2)] == "duplicate in batch"
     assert got[("in/events_2026-03-05.csv", 1)] is None
