@@ -148,3 +148,41 @@ def recent_runs(run_log: DataFrame, n: int = 20) -> DataFrame:
         "run_id", "step_no", "step_name", "start_ts", "end_ts", F.round(seconds, 3).alias("seconds"),
         "rows_read", "rows_inserted", "rows_rejected", "status", "error_message",
     )
+
+
+def spot_check_charges(cases: DataFrame, charges: DataFrame) -> DataFrame:
+    """Match each hand-priced case to one computed charge and report PASS or FAIL.
+
+    ``cases`` has ``case_id, charge_type, container_type, charge_days,
+    expected_usd``. Charges are first reduced to one representative per charge
+    type, container type and day count (the smallest container number and
+    cycle), so the match never pairs a case with every charge of its kind.
+    Cases with no matching charge do not appear.
+    """
+    keys = ["charge_type", "container_type", "charge_days"]
+    pick = charges.groupBy(*keys).agg(
+        F.min(F.struct("container_no", "cycle_no", "charge_usd")).alias("_c")
+    )
+    return cases.join(pick, keys, "inner").select(
+        "case_id", *keys, F.col("expected_usd").cast("decimal(12,2)").alias("expected_usd"),
+        F.col("_c.container_no").alias("container_no"), F.col("_c.cycle_no").alias("cycle_no"),
+        F.col("_c.charge_usd").alias("charge_usd"),
+        F.when(F.col("_c.charge_usd") == F.col("expected_usd"), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("result"),
+    )
+
+
+def recall(injected: DataFrame, detected: DataFrame) -> DataFrame:
+    """Per error type, distinct injected ids against those among them that were detected.
+
+    Both inputs have ``error_type`` and ``id``; ``recall_pct`` is detected over
+    injected, in percent with one decimal.
+    """
+    inj = injected.select("error_type", "id").distinct()
+    det = detected.select("error_type", "id").distinct().withColumn("_hit", F.lit(True))
+    j = inj.join(det, ["error_type", "id"], "left")
+    return j.groupBy("error_type").agg(
+        F.count(F.lit(1)).cast("long").alias("injected"),
+        F.count_if(F.col("_hit")).cast("long").alias("detected"),
+    ).withColumn(
+        "recall_pct", F.round(F.col("detected").cast("decimal(20,0)") * 100 / F.col("injected"), 1).cast("decimal(5,1)")
+    )

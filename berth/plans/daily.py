@@ -291,6 +291,24 @@ class Warehouse:
         self._step("publish", lambda: self.publish(holder["pending"]), stop_after)
         return self.store.read("dd_charges")
 
+    def reprice_at(self, as_of=None) -> DataFrame:
+        """Charges at ``as_of`` over the stored fact, replacing the charge table whole without a gate.
+
+        This is the ad-hoc repricing job: nothing is reloaded and no checks run,
+        so an early ``as_of`` keeps its clocks with days below 1. The step log
+        records cycles read, charges written and cycles excluded.
+        """
+        as_of = as_of if as_of is not None else self.default_as_of()
+        holder = {}
+
+        def charges_step():
+            holder["pending"], counters = self.calculate_charges(as_of)
+            self.publish(holder["pending"])
+            return counters
+
+        self._step("calculate_charges", charges_step)
+        return self.store.read("dd_charges")
+
     def daily_load(self, until=None, as_of=None, now=None, stop_after: str | None = None, fail_on_error: bool = True):
         """The whole daily job; returns the published charges."""
         self._begin()

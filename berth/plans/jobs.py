@@ -51,11 +51,12 @@ def run_transform(spark, folder, as_of=None):
 
 
 def reprice_as_of(spark, folder, as_of=_dt.date(2026, 4, 30)):
+    """Load the warehouse, then reprice every charge at ``as_of`` without reloading or gating."""
     wh = new_warehouse(spark, folder)
     wh.daily_load()
     wh2 = Warehouse(spark, wh.root, folder)
     wh2._begin()
-    return _charges_out(wh2.reprice(as_of))
+    return _charges_out(wh2.reprice_at(as_of))
 
 
 def load_event_files(spark, folder, until=None):

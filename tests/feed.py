@@ -23,7 +23,7 @@ def snapshot(spark, table: str, rows: list[tuple]):
     return spark.createDataFrame(rows, snapshot_schema(table))
 
 
-# The tariff of the reference's hand-priced cases (USD per day).
+# A made-up tariff the hand-priced test cases are worked against (USD per day).
 TARIFF = [
     ("DEMURRAGE", "20DC", "1", "5", "0"), ("DEMURRAGE", "20DC", "6", "10", "40"), ("DEMURRAGE", "20DC", "11", None, "80"),
     ("DEMURRAGE", "40DC", "1", "5", "0"), ("DEMURRAGE", "40DC", "6", "10", "60"), ("DEMURRAGE", "40DC", "11", "", "120"),

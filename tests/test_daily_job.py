@@ -107,3 +107,49 @@ def test_deleted_fact_row_trips_gate(spark, source):
     assert rows["staging = warehouse fact"]["failed_rows"] == 1 and rows["staging = warehouse fact"]["status"] == "fail"
     assert rows["raw = staging + rejected"]["status"] == "pass"
     assert again.table("run_log").filter(F.col("run_id") == again.run_id).filter("step_name = 'publish'").count() == 0
+
+
+
+@pytest.fixture(scope="module")
+def open_source(spark, tmp_path_factory):
+    """Made-up feed with one closed cycle and one open demurrage clock that starts on 03-05."""
+    folder = str(tmp_path_factory.mktemp("open_source"))
+    landed(spark, {
+        "in/events_2026-03-05.csv": [
+            ("EV1", "TSTU0000001", "DISC", "2026-03-01 10:00:00", "P1", "BK1", None),
+            ("EV2", "TSTU0000001", "GTOT", "2026-03-02 09:00:00", "P1", "BK1", None),
+            ("EV3", "TSTU0000001", "GTIN", "2026-03-04 09:00:00", "P1", "BK1", None),
+            ("EV4", "TSTU0000002", "DISC", "2026-03-05 11:00:00", "P1", "BK2", None),
+        ],
+    }).write.parquet(f"{folder}/terminal_events.parquet")
+    tables = {
+        "ports": [("P1", "Port One", "AA")], "shippers": [("C1", "Shipper One", "Retail")],
+        "vessels": [("VS1", "MV One", "1234567")],
+        "containers": [("TSTU0000001", "20DC", "OWN", "2025-01-01"), ("TSTU0000002", "40HC", "OWN", "2025-01-01")],
+        "container_changes": [], "voyages": [("V1", "VS1", "P0", "P1", "2026-02-20 10:00:00", "2026-03-01 08:00:00")],
+        "shipments": [("BK1", "C1", "TSTU0000001", "V1", "P0", "P1")],
+        "tariff_tiers": TARIFF,
+    }
+    for t, rows in tables.items():
+        snapshot(spark, t, rows).write.parquet(f"{folder}/{t}.parquet")
+    return folder
+
+
+def test_reprice_at_early_date_keeps_rows_without_gate(spark, open_source):
+    root = shared_folder(spark, "test")
+    Warehouse(spark, root, open_source).daily_load()
+    wh = Warehouse(spark, root, open_source)
+    wh._begin()
+    early = _dt.date(2026, 3, 1)
+    rows = {(r["container_no"], r["charge_type"]): r for r in wh.reprice_at(early).collect()}
+    assert set(rows) == {("TSTU0000001", "DEMURRAGE"), ("TSTU0000001", "DETENTION"), ("TSTU0000002", "DEMURRAGE")}
+    # Closed clocks keep their real end even when it falls after the date.
+    det = rows[("TSTU0000001", "DETENTION")]
+    assert det["charge_days"] == 3 and not det["is_open"]
+    # The open clock starts after the date: days 03-01 - 03-05 + 1 = -3, kept and charged nothing.
+    late = rows[("TSTU0000002", "DEMURRAGE")]
+    assert late["is_open"] and late["charge_days"] == -3 and late["charge_usd"] == 0
+    assert all(r["as_of_date"] == early for r in rows.values())
+    log = wh.table("run_log").filter(F.col("run_id") == wh.run_id).select("step_name", "status").collect()
+    assert [tuple(r) for r in log] == [("calculate_charges", "success")]
+    assert wh.table("check_results").filter(F.col("dq_run_id") == wh.run_id).count() == 0

@@ -8,7 +8,7 @@ from tests.compare import data_dir, duck, duck_rows, spark_rows
 
 # Queries whose result depends on the reference SQL alone (not on a stored run).
 CHECKED = [n for n in available() if n not in {"daily_load", "run_transform", "resume_after_failure", "load_event_files",
-                                               "file_manifest"}]
+                                               "file_manifest", "reprice_as_of"}]
 
 
 @pytest.fixture(scope="module")
