@@ -170,6 +170,18 @@ cycles AS (
 as_of AS (
     SELECT max(CAST(event_ts AS DATE)) AS d FROM fact
 ),
+-- Calendar: the warehouse years 2025-2027 widened to every staged event date.
+calendar AS (
+    SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date, CAST(day(d) AS INTEGER) AS day_of_month,
+           dayname(d) AS day_name, dayofweek(d) IN (0, 6) AS is_weekend, CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+           CAST(month(d) AS INTEGER) AS month_no, monthname(d) AS month_name, strftime(d, '%Y-%m') AS year_month,
+           CAST(quarter(d) AS INTEGER) AS quarter_no, CAST(year(d) AS INTEGER) AS year_no
+    FROM (
+        SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d
+        FROM (SELECT least(DATE '2025-01-01', min(CAST(event_ts AS DATE))) AS lo,
+                     greatest(DATE '2027-12-31', max(CAST(event_ts AS DATE))) AS hi FROM staged) b
+    ) g
+),
 clocks AS (
     SELECT container_no, cycle_no, 'DEMURRAGE' AS charge_type, booking_ref, container_type, customer_id, port_code,
            version_from, CAST(disc_ts AS DATE) AS start_date,
