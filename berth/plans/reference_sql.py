@@ -27,3 +27,8 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Complete SQL for one query: the layer definitions followed by its SELECT."""
     return f"WITH RECURSIVE {_read(LAYERS)}\n{_read(name)}"
+
+
+def with_layers(select: str) -> str:
+    """Any SELECT (or further common table expressions starting with a comma) over the warehouse layers."""
+    return f"WITH RECURSIVE {_read(LAYERS)}\n{select}"
