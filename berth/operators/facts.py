@@ -105,6 +105,38 @@ def upsert_facts(target: DataFrame | None, source: DataFrame) -> DataFrame:
     return kept.unionByName(writes)
 
 
+def upsert_fact_segments(store, resolved: DataFrame, batch_id: int, observation=None) -> tuple[dict, int]:
+    """Write an upsert of ``resolved`` into the stored fact, rewriting only segments that hold a matched id.
+
+    Returns the ledger change for ``event_fact`` (to commit with the caller's
+    marks) and the number of stored segments rewritten. Without a match the
+    batch is appended as a new segment; otherwise the touched segments are
+    merged with the batch into one new segment and every other segment is kept
+    as it is, so a correction costs the size of the batches it touches, not of
+    the whole fact. Kept rows keep their ``batch_id``; written rows get
+    ``batch_id``.
+    """
+    stamp = F.lit(batch_id).cast("long")
+    src = resolved.select(*FACT_STORE_COLUMNS)
+    touched = store.segments_holding("event_fact", src, "event_id") if store.exists("event_fact") else []
+    if not touched:
+        out = src.withColumn("batch_id", stamp)
+        seg = store.write_segment("event_fact", out.observe(observation, F.count(F.lit(1)).alias("n"))
+                                  if observation is not None else out, batch_id)
+        return {"mode": "append", "segments": [seg]}, 0
+    old = store.spark.read.parquet(*[sg["path"] for sg in touched])
+    labelled = classify_upsert(None, src, old.select(*FACT_STORE_COLUMNS))
+    writes = labelled.filter(F.col("_action") != "same").drop("_action").withColumn("batch_id", stamp)
+    kept = old.select(*FACT_STORE_COLUMNS, "batch_id").join(writes.select("event_id"), "event_id", "left_anti")
+    merged = kept.unionByName(writes)
+    if observation is not None:
+        merged = merged.observe(observation, F.count(F.lit(1)).alias("n"))
+    seg = store.write_segment("event_fact", merged, batch_id)
+    names = {sg["path"] for sg in touched}
+    keep = [sg for sg in store.segments("event_fact") if sg["path"] not in names]
+    return {"mode": "replace", "segments": keep + [seg]}, len(touched)
+
+
 def correction_source(classified: DataFrame) -> DataFrame:
     """Corrected copies: in-batch duplicates that would pass every other rule; the last line per id in arrival order."""
     dup = classified.filter(F.col("reject_reason") == "duplicate in batch")

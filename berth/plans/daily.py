@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import cleanse, cycles as cyc, dimensions as dims, facts, quality, rating
-from ..schemas import CHARGE_STORE_COLUMNS, FACT_STORE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+from ..schemas import CHARGE_STORE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 from ..sources import events as ev_src
 from ..sources import tables as src
 from ..sources.store import TableStore
@@ -195,21 +195,11 @@ class Warehouse:
             staged, self.store.read("dim_container"), st("ports"), st("shipments"), st("shippers"), st("voyages"),
             st("vessels"),
         )
-        target = self.store.read("event_fact")
         obs = _count_obs("fact")
-        stamp = F.lit(self.run_id).cast("long")
-        matches = 0
-        if target is not None:
-            matches = resolved.select("event_id").join(target.select("event_id"), "event_id", "left_semi").count()
-        if matches == 0:
-            out = resolved.withColumn("batch_id", stamp).observe(obs, F.count(F.lit(1)).alias("n"))
-            seg = self.store.write_segment("event_fact", out, self.run_id)
-            self.store.commit({"event_fact": {"mode": "append", "segments": [seg]}}, {"fact_mark": new_mark})
-        else:
-            merged = facts.upsert_facts(target.select(*FACT_STORE_COLUMNS), resolved).withColumn("batch_id", stamp)
-            seg = self.store.write_segment("event_fact", merged.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
-            self.store.commit({"event_fact": {"mode": "replace", "segments": [seg]}}, {"fact_mark": new_mark})
-        return {"read": obs.get["n"] if matches == 0 else None, "inserted": obs.get["n"], "rejected": 0}
+        change, rewritten = facts.upsert_fact_segments(self.store, resolved, self.run_id, obs)
+        self.store.commit({"event_fact": change}, {"fact_mark": new_mark})
+        # "inserted" counts the rows of the new segment: the batch, plus kept rows of rewritten segments.
+        return {"read": obs.get["n"] if rewritten == 0 else None, "inserted": obs.get["n"], "rejected": 0}
 
     def default_as_of(self):
         f = self.store.read("event_fact")

@@ -20,6 +20,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
@@ -129,6 +130,24 @@ class TableStore:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         return self.spark.read.parquet(*[s["path"] for s in segs])
 
+    def segments_holding(self, table: str, keys: DataFrame, key: str) -> list[dict]:
+        """Committed segments of ``table`` holding at least one of the ``key`` values in ``keys``.
+
+        A semi join on the key tags each matching row with the segment folder it
+        was read from; only the distinct segment names (one per stored batch at
+        most) come back to the driver.
+        """
+        df = self.read(table)
+        if df is None:
+            return []
+        seg = F.regexp_extract(F.col("_metadata.file_path"), r"/(seg-[0-9a-f]+)/", 1)
+        hits = (
+            df.select(key, seg.alias("_seg")).join(keys.select(key), key, "left_semi")
+            .select("_seg").distinct().collect()
+        )
+        names = {r["_seg"] for r in hits}
+        return [sg for sg in self.segments(table) if sg["path"].rstrip("/").rsplit("/", 1)[-1] in names]
+
     def append(self, table: str, df: DataFrame, batch_id: int | None = None, marks: dict | None = None):
         seg = self.write_segment(table, df, batch_id)
         self.commit({table: {"mode": "append", "segments": [seg]}}, marks)
