@@ -34,6 +34,19 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str = "contai
     return facts.join(v, cond, "left").drop("_v_key", "_v_to").withColumnRenamed("_v_type", "container_type")
 
 
+def _lookup(ev: DataFrame, key: str, table: DataFrame, table_key: str, value: str) -> DataFrame:
+    """Left join ``table``'s ``value`` on ``key``, with rows lacking a key spread instead of piled up.
+
+    Events without a booking or voyage can be a large share of the feed, and a
+    shuffle join would send every null key to one task. Such rows join on
+    their own event id instead, flagged so that they can never match.
+    """
+    missing = F.col(key).isNull()
+    left = ev.withColumn("_jk", F.coalesce(F.col(key), F.col("event_id"))).withColumn("_jn", missing)
+    right = table.select(F.col(table_key).alias("_jk"), F.lit(False).alias("_jn"), value)
+    return left.join(right, ["_jk", "_jn"], "left").drop("_jk", "_jn")
+
+
 def resolve_dimensions(staged: DataFrame, container_dim: DataFrame, ports: DataFrame, shipments: DataFrame,
                        shippers: DataFrame, voyages: DataFrame, vessels: DataFrame) -> DataFrame:
     """Fact rows for staged events: container version, port, customer via booking, vessel via voyage, date key."""
@@ -47,13 +60,13 @@ def resolve_dimensions(staged: DataFrame, container_dim: DataFrame, ports: DataF
         shipments.select("booking_ref", F.col("customer_id").alias("_cid"))
         .join(shippers.select(F.col("customer_id").alias("_cid")), "_cid", "inner")
     )
-    ev = ev.join(customer.withColumnRenamed("booking_ref", "_b"), F.col("booking_ref") == F.col("_b"), "left").drop("_b")
+    ev = _lookup(ev, "booking_ref", customer, "booking_ref", "_cid")
 
     vessel = (
         voyages.select("voyage_no", F.col("vessel_id").alias("_vid"))
         .join(vessels.select(F.col("vessel_id").alias("_vid")), "_vid", "inner")
     )
-    ev = ev.join(vessel.withColumnRenamed("voyage_no", "_vn"), F.col("voyage_no") == F.col("_vn"), "left").drop("_vn")
+    ev = _lookup(ev, "voyage_no", vessel, "voyage_no", "_vid")
 
     return ev.select(
         "event_id",

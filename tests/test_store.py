@@ -47,3 +47,11 @@ def test_upsert_without_match_appends(spark):
     store.append("event_fact", _rows(spark, [("E1", "P1", 1)]).withColumn("batch_id", F.lit(1).cast("long")), 1)
     change, rewritten = facts.upsert_fact_segments(store, _rows(spark, [("E9", "P1", 5)]), 2)
     assert rewritten == 0 and change["mode"] == "append" and len(change["segments"]) == 1
+
+
+def test_lookup_without_key_never_matches(spark):
+    # Made-up events: one without a booking whose id happens to equal a booking number.
+    ev = spark.createDataFrame([("BK1", None), ("E2", "BK1"), ("E3", "BK9")], "event_id string, booking_ref string")
+    table = spark.createDataFrame([("BK1", "C1")], "booking_ref string, _cid string")
+    got = {r["event_id"]: r["_cid"] for r in facts._lookup(ev, "booking_ref", table, "booking_ref", "_cid").collect()}
+    assert got == {"BK1": None, "E2": "C1", "E3": None}
