@@ -108,10 +108,11 @@ def charge_summary(charges: DataFrame) -> DataFrame:
 def slowest_returners(charges: DataFrame, shippers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customer names with the longest mean closed detention (ties by name), with its cost."""
     closed = charges.filter((F.col("charge_type") == DETENTION) & ~F.col("is_open"))
-    per = with_customer_name(closed, shippers).groupBy("customer_name").agg(
-        F.avg("charge_days").alias("_avg"), F.sum("charge_usd").cast("decimal(18,2)").alias("detention_usd"),
-        F.count(F.lit(1)).cast("long").alias("closed_cycles"),
-        (F.sum("charge_days").cast("decimal(38,18)") / F.count(F.lit(1))).alias("_exact"),
+    per_id = closed.groupBy("customer_id").agg(
+        F.sum("charge_days").alias("_days"), F.sum("charge_usd").alias("_usd"), F.count(F.lit(1)).alias("_n"))
+    per = with_customer_name(per_id, shippers).groupBy("customer_name").agg(
+        F.sum("_usd").cast("decimal(18,2)").alias("detention_usd"), F.sum("_n").cast("long").alias("closed_cycles"),
+        (F.sum("_days").cast("decimal(38,18)") / F.sum("_n")).alias("_exact"),
     )
     top = per.orderBy(F.col("_exact").desc(), F.col("customer_name").asc()).limit(n)
     return top.select(
