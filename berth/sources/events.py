@@ -96,9 +96,15 @@ def read_event_csv(spark: SparkSession, directory: str, recursive: bool = True)
             F.monotonically_increasing_id().alias("_seq"),
         )
     )
-    # Within one split rows keep file order; splits of a file order by block start.
-    order = Window.partitionBy("source_file").orderBy("_block", "_seq")
-    return df.withColumn("line_no", F.row_number().over(order).cast("int")).drop("_block", "_seq")
+    # A split's rows are read in file order by one task, so they hold consecutive ids: a line's place in its
+    # split is its id minus the split's first id. Earlier splits of the same file (by block start) add their
+    # line counts. The split table has one row per split, so no task ever holds a whole file.
+    splits = df.groupBy("source_file", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    line_no = F.col("_seq") - F.col("_first") + F.col("_before") + 1
+    return df.join(splits, ["source_file", "_block"]).withColumn("line_no", line_no.cast("int")).select(
+        *EVENT_FIELDS, "source_file", "line_no", "received_at")
 
 
 def list_event_files(spark: SparkSession, directory: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from berth.functions.iso6346 import expected_check_digit, is_valid_container_no
 from berth.operators import cleanse
-from berth.sources.events import eligible_lines
+from berth.schemas import LANDED_SCHEMA
+from berth.sources.events import eligible_lines, read_event_csv
 from tests.feed import landed
 
 GOOD = "2026-03-04 10:15:00"
@@ -122,3 +123,26 @@ def test_tariff_to_day_lenient(spark):
     got = [r["to_day"] for r in cleanse.type_tariff(snapshot(spark, "tariff_tiers", rows)).collect()]
     assert got == [None, None, None, None, None, 14]
     assert cleanse.type_tariff(snapshot(spark, "tariff_tiers", rows)).select(F.first("charge_type")).first()[0] == "DEMURRAGE"
+
+
+def test_csv_line_numbers_across_splits(spark, tmp_path):
+    # Made-up event files, read in many small splits so that a file spans several tasks.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for day, n in (("2026-03-01", 1500), ("2026-03-02", 7)):
+        lines = ["event_id,container_no,event_type,event_ts,port_code,booking_ref,voyage_no"]
+        lines += [f"E{day}-{i},TSTU0000001,DISC,{day} 10:00:00,P1,BK{i},V1" for i in range(1, n + 1)]
+        (folder / f"events_{day}.csv").write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_event_csv(spark, str(folder))
+        assert df.select("source_file").distinct().count() == 2
+        got = df.select("event_id", "line_no").collect()
+        splits = spark.read.option("header", True).csv(str(folder / "events_2026-03-01.csv")).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 1507
+    assert all(r["event_id"].rsplit("-", 1)[1] == str(r["line_no"]) for r in got)
+    assert df.columns == [f.name for f in LANDED_SCHEMA.fields]
+    assert splits > 3
