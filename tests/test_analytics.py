@@ -68,3 +68,38 @@ def test_recall_counts_distinct_ids(spark):
         [("missing_key", "B"), ("missing_key", "B"), ("missing_key", "Z"), ("bad_ts", "A")], "error_type string, id string")
     rows = {r["error_type"]: tuple(r)[1:] for r in audit.recall(injected, detected).collect()}
     assert rows == {"missing_key": (2, 1, Decimal("50.0")), "bad_ts": (1, 0, Decimal("0.0"))}
+
+
+def test_top_customers_with_hot_customer_and_shared_names(spark):
+    from berth.plans import analytics
+
+    # Made-up charges: C1 holds a third of the rows; C2 and C3 share a name; C9 is not a listed shipper.
+    rows = []
+    for i in range(300):
+        port = "P1" if i % 2 else "P2"
+        cust = "C1" if i % 3 == 0 else ("C2", "C3", "C4", "C9")[i % 4]
+        rows.append((port, cust, Decimal(i % 7) + Decimal("0.25")))
+    rows.append(("UNKNOWN", "C1", Decimal("999.00")))
+    charges = spark.createDataFrame(rows, "port_code string, customer_id string, charge_usd decimal(12,2)")
+    shippers = spark.createDataFrame(
+        [("C1", "Big Line", "Retail"), ("C2", "Twin Co", "Retail"), ("C3", "Twin Co", "Retail"), ("C4", "Small", "Retail")],
+        "customer_id string, customer_name string, segment string")
+    ports = spark.createDataFrame([("P1", "Port One", "AA"), ("P2", "Port Two", "BB")],
+                                  "port_code string, port_name string, country string")
+    got = sorted((r["port_code"], r["rnk"], r["customer_name"], r["dd_usd"], r["charge_rows"])
+                 for r in analytics.top_customers_by_port(charges, shippers, ports, k=2).collect())
+    names = {"C1": "Big Line", "C2": "Twin Co", "C3": "Twin Co", "C4": "Small"}
+    totals = defaultdict(lambda: [Decimal(0), 0])
+    for port, cust, usd in rows:
+        if port != "UNKNOWN":
+            t = totals[(port, names.get(cust, "Unknown"))]
+            t[0] += usd
+            t[1] += 1
+    expected = []
+    for port in ("P1", "P2"):
+        mine = sorted(((v[0], name, v[1]) for (p, name), v in totals.items() if p == port), reverse=True)
+        for usd, name, n in mine:
+            rank = 1 + sum(1 for u, _, _ in mine if u > usd)
+            if rank <= 2:
+                expected.append((port, rank, name, usd, n))
+    assert got == sorted(expected)
