@@ -148,7 +148,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = suffixes.value
         for batch in batches:
-            for first, end, texts in text_blocks(batch["text"], 8 << 20):
+            for first, end, texts in text_blocks(batch["text"], 4 << 20):
                 word_rows, places, which, lengths = search_shard(texts, known)
                 n = end - first
                 rows = np.searchsorted(word_rows, places, side="right") - 1

@@ -30,7 +30,7 @@ def _distinct_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         _, specials = load_tokenizer(tokenizer_path)
         for batch in batches:
             whole = special_rows(batch["text"], specials)
-            for first, end, texts in text_blocks(batch["text"], 16 << 20):
+            for first, end, texts in text_blocks(batch["text"], 4 << 20):
                 words = pieces(texts, whole[first:end])
                 hashes, at, uses = np.unique(words.hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -76,7 +76,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, freque
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             whole = special_rows(batch["text"], specials)
-            for first, end, texts in text_blocks(batch["text"], 8 << 20):
+            for first, end, texts in text_blocks(batch["text"], 4 << 20):
                 words = pieces(texts, whole[first:end])
                 n = end - first
                 hashes = words.hashes.view(np.int64)
