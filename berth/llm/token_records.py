@@ -27,11 +27,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from berth.llm.pretokens import load_tokenizer, piece_texts, pieces, special_rows
-from berth.llm.words import text_blocks
+from berth.llm.words import Texts, Words, text_blocks
 
 _MASK = 0xA282EAD8
-#: Distinct pieces whose ids a worker keeps; beyond that it starts anew.
-CACHED_PIECES = 1_500_000
+#: Encoded pieces whose ids a worker keeps; beyond that it starts anew.
+CACHED_PIECES = 2_000_000
+#: Slots of the table that finds them, a power of two. A piece replaces what its slot held before.
+_SLOTS = 1 << 22
 
 
 class CorruptRecord(ValueError):
@@ -78,35 +80,47 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.count = 0
+        self.keys = np.zeros(_SLOTS, np.uint64)
+        self.numbers = np.zeros(_SLOTS, np.int32)
         self.ids = np.zeros(1 << 20, f"<u{self.width}")
         self.bounds = np.zeros(1 << 18, np.int64)
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        first = len(self.known)
-        ends = self.bounds[first] + np.cumsum([len(x) for x in encoded])
-        while len(self.bounds) < first + len(encoded) + 1:
-            self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.bounds[first] : ends[-1]] = np.concatenate([np.asarray(x, self.ids.dtype) for x in encoded])
-        self.bounds[first + 1 : first + 1 + len(encoded)] = ends
-        self.known.update(zip(hashes, range(first, first + len(encoded))))
+    def _learn(self, texts: list[str]) -> None:
+        """Encode new pieces and append their ids."""
+        for at in range(0, len(texts), 10_000):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)]
+            first, self.count = self.count, self.count + len(encoded)
+            ends = self.bounds[first] + np.cumsum([len(x) for x in encoded])
+            while len(self.bounds) <= self.count:
+                self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
+            while len(self.ids) < ends[-1]:
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids[self.bounds[first] : ends[-1]] = np.fromiter((i for x in encoded for i in x), self.ids.dtype, int(ends[-1] - self.bounds[first]))
+            self.bounds[first + 1 : self.count + 1] = ends
+
+    def _number(self, texts: Texts, words: Words) -> np.ndarray:
+        """The number of each piece; pieces not seen lately are encoded."""
+        if self.count > CACHED_PIECES:
+            self._forget()
+        slots = (words.hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+        own = self.numbers[slots]
+        new = np.flatnonzero(self.keys[slots] != words.hashes)
+        if len(new):
+            distinct, at, inverse = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+            first = self.count
+            self._learn(piece_texts(texts, words, new[at]))
+            own[new] = first + inverse
+            slots = (distinct & np.uint64(_SLOTS - 1)).astype(np.int64)
+            self.keys[slots], self.numbers[slots] = distinct, first + np.arange(len(distinct))
+        return own
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; null counts as empty."""
         whole = special_rows(column, self.specials)
-        for first, end, texts in text_blocks(column, 8 << 20):
+        for first, end, texts in text_blocks(column):
             words = pieces(texts, whole[first:end])
-            distinct, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-            if len(self.known) + len(distinct) > CACHED_PIECES:
-                self._forget()
-            keys = distinct.tolist()
-            new = [i for i, key in enumerate(keys) if key not in self.known]
-            if new:
-                self._learn([keys[i] for i in new], piece_texts(texts, words, at[new]))
-            own = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
+            own = self._number(texts, words)
             begins, sizes = self.bounds[own], self.bounds[own + 1] - self.bounds[own]
             ends = np.cumsum(sizes)
             total = int(ends[-1]) if len(ends) else 0
