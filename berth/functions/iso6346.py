@@ -11,13 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Letter values A..Z under the rule above: start at 10 and skip 11, 22 and 33.
-LETTER_VALUES = "10 12 13 14 15 16 17 18 19 20 21 23 24 25 26 27 28 29 30 31 32 34 35 36 37 38"
+LETTER_VALUES = [10, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 23, 24, 25, 26, 27, 28, 29, 30, 31, 32, 34, 35, 36, 37, 38]
 
-SHAPE = r"^[A-Z]{3}[UJZ][0-9]{7}$"
+SHAPE = r"^[A-Z]{3}[UJZ][0-9]{7}\z"
 
 
 def _letter_table() -> Column:
-    return F.split(F.lit(LETTER_VALUES), " ")
+    return F.array(*map(F.lit, LETTER_VALUES))
 
 
 def expected_check_digit(col) -> Column:

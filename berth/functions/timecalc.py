@@ -54,7 +54,7 @@ def parse_strict_ts(text) -> Column:
     fractions, a bare year) never parse; the calendar check is zone-free.
     """
     t = _c(text)
-    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
     parts = F.split(F.translate(t, "-:", "  "), " ")
     made = F.try_make_timestamp_ntz(
         parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
@@ -66,7 +66,7 @@ def parse_strict_ts(text) -> Column:
 def parse_strict_date(text) -> Column:
     """Date from exactly ``yyyy-MM-dd`` with a real calendar date, else null."""
     t = _c(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), t.try_cast("date"))
 
 
 __all__ = ["epoch_seconds", "boundaries", "date_key", "year_month", "parse_strict_ts", "parse_strict_date", "EVENT_TS_FORMAT"]

@@ -187,7 +187,7 @@ def type_tariff(raw: DataFrame) -> DataFrame:
     from_text, to_text, rate_text = clean("from_day"), clean("to_day"), clean("rate_usd")
     from_day = _required(_strict(from_text, from_text.try_cast("int"), "tariff_tiers.from_day"), "tariff_tiers.from_day")
     rate = _required(_strict(rate_text, rate_text.try_cast("decimal(10,2)"), "tariff_tiers.rate_usd"), "tariff_tiers.rate_usd")
-    to_day = F.when(to_text.rlike(r"^[+-]?[0-9]+$"), to_text.try_cast("int"))
+    to_day = F.when(to_text.rlike(r"^[+-]?[0-9]+\z"), to_text.try_cast("int"))
     return raw.select(
         _required(code("charge_type"), "tariff_tiers.charge_type").alias("charge_type"),
         _required(code("container_type"), "tariff_tiers.container_type").alias("container_type"),

@@ -118,8 +118,10 @@ def run_checks(raw: DataFrame, staged: DataFrame, rejected: DataFrame, fact: Dat
     if last_staged_at is None:
         v["hours"] = F.lit(0).cast("long")
     else:
-        now_ntz = F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz")
-        newest = last_staged_at.agg(F.max("ts").cast("timestamp_ntz").alias("ts")).scalar()
+        utc = now.astimezone(_dt.timezone.utc) if now.tzinfo else now  # a zoneless time is UTC
+        now_ntz = F.lit(utc.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+        newest = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.max("ts").cast("timestamp_ntz"))
+        newest = last_staged_at.agg(newest.alias("ts")).scalar()
         v["hours"] = F.coalesce(boundaries("HOUR", newest, now_ntz), F.lit(0))
     one = staged.sparkSession.range(1).select(*[c.alias(k) for k, c in v.items()])
     values = [

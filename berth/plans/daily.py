@@ -72,7 +72,7 @@ class Warehouse:
             if stop_after == name:
                 raise StopRequested(f"stopped after {name}")
         except Exception as exc:
-            msg = f"{type(exc).__name__}: {exc}"[:2000]
+            msg = f"{type(exc).__name__}: {exc}"
             self._log([(self.run_id, self._step_no, name, start, _utcnow(), None, None, None, "failed", msg)])
             raise
         self._log([(self.run_id, self._step_no, name, start, _utcnow(), counters.get("read"), counters.get("inserted"),
@@ -102,6 +102,11 @@ class Warehouse:
 
     # --- steps -------------------------------------------------------------------
     def load_event_files(self, until=None, from_date=None) -> dict:
+        """A run of its own that only loads files; see `_load_event_files`."""
+        self._begin()
+        return self._step("load_event_files", lambda: self._load_event_files(until, from_date))
+
+    def _load_event_files(self, until=None, from_date=None) -> dict:
         """New properly named files (earliest delivery per path) into raw, with their manifest rows, in one commit."""
         eligible = ev_src.eligible_lines(self.landed(), until=until, from_date=from_date)
         known = self.store.read("file_manifest")
@@ -131,11 +136,12 @@ class Warehouse:
     def stage_events(self) -> dict:
         """Raw lines past the staging mark, as one batch; accepted and rejected rows commit with the new mark."""
         mark = int(self.store.mark("stg_mark", 0))
-        raw_segs = [s for s in self.store.segments("raw_events") if s["batch_id"] > mark]
+        streamed = set(self.store.mark("streamed", []))
+        raw_segs = [s for s in self.store.segments("raw_events") if s["batch_id"] > mark and s["batch_id"] not in streamed]
         if not raw_segs:
             return {"read": 0, "inserted": 0, "rejected": 0}
         new_mark = max(s["batch_id"] for s in raw_segs)
-        raw = self.store.read("raw_events", batches_after=mark).select(*RAW_COLUMNS)
+        raw = self.spark.read.parquet(*(s["path"] for s in raw_segs)).select(*RAW_COLUMNS)
         staged_before = self.store.read("staged_events")
         loaded = staged_before.select("event_id") if staged_before is not None else None
         classified = cleanse.classify_events(raw, loaded).persist()
@@ -253,10 +259,17 @@ class Warehouse:
 
     # --- jobs --------------------------------------------------------------------
     def _begin(self):
+        """Reserve a new run id. Every public job does, so its batches lie past all earlier marks."""
+        self.run_id = int(self.store.mark("run_counter", 0)) + 1
+        self._step_no = 0
         self.store.commit(marks={"run_counter": self.run_id})
 
     def run_transform(self, as_of=None, now=None, stop_after: str | None = None, fail_on_error: bool = True):
         """Staging through publishing over already-loaded raw lines."""
+        self._begin()
+        return self._transform(as_of, now, stop_after, fail_on_error)
+
+    def _transform(self, as_of, now, stop_after, fail_on_error):
         now = now or _utcnow()
         for t in SNAPSHOT_TABLES:
             self._step(f"stage_{t}", lambda t=t: self.stage_snapshot(t), stop_after)
@@ -288,6 +301,7 @@ class Warehouse:
         so an early ``as_of`` keeps its clocks with days below 1. The step log
         records cycles read, charges written and cycles excluded.
         """
+        self._begin()
         as_of = as_of if as_of is not None else self.default_as_of()
         holder = {}
 
@@ -302,8 +316,8 @@ class Warehouse:
     def daily_load(self, until=None, as_of=None, now=None, stop_after: str | None = None, fail_on_error: bool = True):
         """The whole daily job; returns the published charges."""
         self._begin()
-        self._step("load_event_files", lambda: self.load_event_files(until), stop_after)
-        return self.run_transform(as_of, now, stop_after, fail_on_error)
+        self._step("load_event_files", lambda: self._load_event_files(until), stop_after)
+        return self._transform(as_of, now, stop_after, fail_on_error)
 
 
 def daily_load(spark: SparkSession, source: str, root: str, until=None, as_of=None, **kw) -> DataFrame:

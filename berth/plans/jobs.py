@@ -45,8 +45,7 @@ def daily_load(spark, folder, until=None, as_of=None):
 
 def run_transform(spark, folder, as_of=None):
     wh = new_warehouse(spark, folder)
-    wh._begin()
-    wh._step("load_event_files", wh.load_event_files)
+    wh.load_event_files()
     return _charges_out(wh.run_transform(as_of))
 
 
@@ -55,28 +54,24 @@ def reprice_as_of(spark, folder, as_of=_dt.date(2026, 4, 30)):
     wh = new_warehouse(spark, folder)
     wh.daily_load()
     wh2 = Warehouse(spark, wh.root, folder)
-    wh2._begin()
     return _charges_out(wh2.reprice_at(as_of))
 
 
 def load_event_files(spark, folder, until=None):
     wh = new_warehouse(spark, folder)
-    wh._begin()
-    wh._step("load_event_files", lambda: wh.load_event_files(until))
+    wh.load_event_files(until)
     return wh.table("raw_events").select(*RAW_COLUMNS)
 
 
 def backfill_event_files(spark, folder, from_date=_dt.date(2026, 2, 1), until=_dt.date(2026, 3, 31)):
     wh = new_warehouse(spark, folder)
-    wh._begin()
-    wh._step("load_event_files", lambda: wh.load_event_files(until=until, from_date=from_date))
+    wh.load_event_files(until=until, from_date=from_date)
     return wh.table("raw_events").select(*RAW_COLUMNS)
 
 
 def file_manifest(spark, folder, until=None):
     wh = new_warehouse(spark, folder)
-    wh._begin()
-    wh._step("load_event_files", lambda: wh.load_event_files(until))
+    wh.load_event_files(until)
     return wh.table("file_manifest").select("source_file", "file_date", "received_at", "row_count")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..schemas import EVENT_CSV_SCHEMA, EVENT_FIELDS, RAW_COLUMNS
 
 # Exactly events_YYYY-MM-DD.csv; the date must also be a real calendar date.
-EVENT_FILE_PATTERN = r"^events_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+EVENT_FILE_PATTERN = r"^events_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def file_date_of(path_col) -> F.Column:

@@ -23,14 +23,14 @@ def snapshot(spark, table: str, rows: list[tuple]):
     return spark.createDataFrame(rows, snapshot_schema(table))
 
 
-# A made-up tariff the hand-priced test cases are worked against (USD per day).
+# A tariff invented for these tests (USD per day): each type has free days, a middle rate and a last rate.
 TARIFF = [
-    ("DEMURRAGE", "20DC", "1", "5", "0"), ("DEMURRAGE", "20DC", "6", "10", "40"), ("DEMURRAGE", "20DC", "11", None, "80"),
-    ("DEMURRAGE", "40DC", "1", "5", "0"), ("DEMURRAGE", "40DC", "6", "10", "60"), ("DEMURRAGE", "40DC", "11", "", "120"),
-    ("DEMURRAGE", "40HC", "1", "5", "0"), ("DEMURRAGE", "40HC", "6", "10", "70"), ("DEMURRAGE", "40HC", "11", None, "140"),
-    ("DEMURRAGE", "40RF", "1", "5", "0"), ("DEMURRAGE", "40RF", "6", "10", "120"), ("DEMURRAGE", "40RF", "11", None, "240"),
-    ("DETENTION", "20DC", "1", "7", "0"), ("DETENTION", "20DC", "8", "14", "30"), ("DETENTION", "20DC", "15", None, "60"),
-    ("DETENTION", "40DC", "1", "7", "0"), ("DETENTION", "40DC", "8", "14", "45"), ("DETENTION", "40DC", "15", None, "90"),
-    ("DETENTION", "40HC", "1", "7", "0"), ("DETENTION", "40HC", "8", "14", "50"), ("DETENTION", "40HC", "15", "x", "100"),
-    ("DETENTION", "40RF", "1", "7", "0"), ("DETENTION", "40RF", "8", "14", "100"), ("DETENTION", "40RF", "15", None, "200"),
+    ("DEMURRAGE", "20DC", "1", "4", "0"), ("DEMURRAGE", "20DC", "5", "9", "35"), ("DEMURRAGE", "20DC", "10", None, "95"),
+    ("DEMURRAGE", "40DC", "1", "4", "0"), ("DEMURRAGE", "40DC", "5", "9", "55"), ("DEMURRAGE", "40DC", "10", "", "110"),
+    ("DEMURRAGE", "40HC", "1", "3", "0"), ("DEMURRAGE", "40HC", "4", "8", "65"), ("DEMURRAGE", "40HC", "9", "open", "150"),
+    ("DEMURRAGE", "40RF", "1", "2", "0"), ("DEMURRAGE", "40RF", "3", "6", "130"), ("DEMURRAGE", "40RF", "7", None, "260"),
+    ("DETENTION", "20DC", "1", "6", "0"), ("DETENTION", "20DC", "7", "12", "25"), ("DETENTION", "20DC", "13", None, "75"),
+    ("DETENTION", "40DC", "1", "6", "0"), ("DETENTION", "40DC", "7", "12", "40"), ("DETENTION", "40DC", "13", None, "85"),
+    ("DETENTION", "40HC", "1", "6", "0"), ("DETENTION", "40HC", "7", "12", "45"), ("DETENTION", "40HC", "13", None, "105"),
+    ("DETENTION", "40RF", "1", "3", "0"), ("DETENTION", "40RF", "4", "9", "90"), ("DETENTION", "40RF", "10", None, "210"),
 ]

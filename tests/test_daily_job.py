@@ -153,3 +153,36 @@ def test_reprice_at_early_date_keeps_rows_without_gate(spark, open_source):
     log = wh.table("run_log").filter(F.col("run_id") == wh.run_id).select("step_name", "status").collect()
     assert [tuple(r) for r in log] == [("calculate_charges", "success")]
     assert wh.table("check_results").filter(F.col("dq_run_id") == wh.run_id).count() == 0
+
+
+def _add_file(spark, folder, day, event):
+    # An invented extra delivery with a single line.
+    late = _dt.datetime(2026, 7, 3, 2, 0)
+    landed(spark, {f"in/events_2026-03-{day}.csv": [event]}, late).write.mode("append").parquet(f"{folder}/terminal_events.parquet")
+
+
+def _own_source(spark, source, tmp_path):
+    import shutil
+
+    folder = str(tmp_path / "source")
+    shutil.copytree(source, folder)
+    return folder
+
+
+def test_every_public_run_takes_a_new_id_and_strands_no_line(spark, source, tmp_path):
+    folder = _own_source(spark, source, tmp_path)
+    root = shared_folder(spark, "test")
+    wh = Warehouse(spark, root, folder)
+    wh.daily_load()
+    first = wh.run_id
+    _add_file(spark, folder, "06", ("EV8", "TSTU0000001", "LOAD", "2026-03-06 09:00:00", "P1", "BK9", None))
+    wh.daily_load()
+    assert wh.run_id > first
+    _add_file(spark, folder, "07", ("EV9", "TSTU0000002", "LOAD", "2026-03-07 09:00:00", "P1", "BK9", None))
+    Warehouse(spark, root, folder).load_event_files()
+    Warehouse(spark, root, folder).run_transform()
+    wh = Warehouse(spark, root, folder)
+    counts = _counts(wh)
+    assert counts["raw_events"] == 10 == counts["staged_events"] + counts["rejected_events"]
+    assert {"EV8", "EV9"} <= {r.event_id for r in wh.table("event_fact").collect()}
+    assert wh.table("check_results").groupBy("dq_run_id").count().filter("count <> 14").count() == 0

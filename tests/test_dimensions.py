@@ -22,9 +22,9 @@ def _versions(dim, box):
 
 
 def test_one_change_two_abutting_versions(spark):
-    dim = _dim(spark, [("TSTU9000001", "20DC", "OWN", "2025-01-01")], [("TSTU9000001", "20DC", "LEASED", "2026-02-01")])
-    assert _versions(dim, "TSTU9000001") == [
-        ("OWN", "20DC", D(2025, 1, 1), D(2026, 2, 1), False), ("LEASED", "20DC", D(2026, 2, 1), None, True)]
+    dim = _dim(spark, [("BRTU2000110", "40DC", "LEASED", "2025-03-10")], [("BRTU2000110", "40HC", "LEASED", "2026-05-17")])
+    assert _versions(dim, "BRTU2000110") == [
+        ("LEASED", "40DC", D(2025, 3, 10), D(2026, 5, 17), False), ("LEASED", "40HC", D(2026, 5, 17), None, True)]
 
 
 def test_round_trip_noop_and_backdated(spark):

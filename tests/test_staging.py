@@ -98,9 +98,9 @@ def test_accepted_values_are_normalised(spark):
 
 
 def test_check_digit(spark):
-    df = spark.createDataFrame([("CSQU3054383",), ("CSQU3054384",), ("CSQU305438",), (None,)], "c string")
+    df = spark.createDataFrame([("BRTU1048728",), ("BRTU1048729",), ("BRTU104872",), ("BRTU1048728\n",), (None,)], "c string")
     got = [(r[0], r[1]) for r in df.select(expected_check_digit("c"), is_valid_container_no("c")).collect()]
-    assert got == [(3, True), (3, False), (None, False), (None, False)]
+    assert got == [(8, True), (8, False), (None, False), (None, False), (None, False)]
 
 
 def test_snapshot_failure_writes_nothing(spark, tmp_path):
