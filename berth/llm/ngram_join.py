@@ -161,8 +161,8 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     holds its distinct runs of `size` words, or all its words as one run if there are fewer. Two documents link if 100
     times the common members are at least `percent` times all members of both. `component_id` is the smallest id that
     links lead to, the row's own included. Null texts and those without words have an empty set and no links; a row
-    without an id has no links either and a null component. Rows that repeat an id count as one document with the texts
-    of all of them. An empty table gives an empty result; other columns are ignored.
+    without an id has no links either and a null component. Rows that repeat an id are each
+    grouped by their own text, and texts whose first document has the same id share their links. An empty table gives an empty result; other columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -197,7 +197,6 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     anchored = lists.join(anchor.where("entries > 1"), "member")
     near = (F.col("id") != F.col("anchor.id")) & _may_link(percent, F.col("n"), F.col("rest"), F.col("anchor.n"), F.col("anchor.rest"))
     pairs = stored(anchored.where(near).select(F.col("id").alias("a"), F.col("anchor.id").alias("b")).distinct(), "pairs")
-    same_set = first_of.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     links = stored(_linked(pairs, texts, size, percent), "links")
     reached = connected_components(links)
 
@@ -218,10 +217,11 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     tried = pairs.union(pairs.select("b", "a"))
     more = _linked(found.join(tried, ["a", "b"], "left_anti"), texts, size, percent)
 
-    linked = connected_components(links.union(more).union(same_set))
-    return rows.join(linked, rows["doc_id"] == linked["id"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    # Copies are no part of the graph: they take the component of the document that stands for them.
+    linked = connected_components(links.union(more))
+    own = rows.join(same, ["d1", "d2", "n"], "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id"))
+    return own.join(linked, own["first_id"] == linked["id"], "left").select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame:
