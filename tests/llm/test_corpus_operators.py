@@ -129,8 +129,9 @@ def test_benchmark_passages(spark, docs, texts):
         words, hit, found = re.findall(pattern, _low(texts[row.doc_id])), set(), set()
         for i in range(len(words)):
             for size in (2, 10):
-                if own := windows.get(tuple(words[i : i + size])):
-                    hit |= set(range(i, i + size))
+                run = tuple(words[i : i + size])
+                if own := windows.get(run):
+                    hit |= set(range(i, i + len(run)))
                     found |= own
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(found))
     longest = decontaminate.find_benchmark_passages(docs, benchmark).where("doc_id = 0").first()
