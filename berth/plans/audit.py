@@ -142,12 +142,18 @@ def run_summary(run_log: DataFrame, since=None) -> DataFrame:
     )
 
 
-def recent_runs(run_log: DataFrame, n: int = 20) -> DataFrame:
-    """The latest ``n`` logged steps with counters and duration."""
+def recent_runs(run_log: DataFrame, n: int = 20, marks: dict[str, int | None] | None = None) -> DataFrame:
+    """The latest ``n`` logged steps with counters and duration.
+
+    Every row also shows the current high-water marks: the last batch that was loaded, staged and added to the fact.
+    """
+    marks = marks or {}
+    named = {"loaded_batch": "raw_mark_candidate", "staged_batch": "stg_mark", "fact_batch": "fact_mark"}
     seconds = (F.unix_micros(F.col("end_ts")) - F.unix_micros(F.col("start_ts"))) / 1e6
     return run_log.orderBy(F.col("start_ts").desc(), F.col("step_no").desc()).limit(n).select(
         "run_id", "step_no", "step_name", "start_ts", "end_ts", F.round(seconds, 3).alias("seconds"),
         "rows_read", "rows_inserted", "rows_rejected", "status", "error_message",
+        *(F.lit(marks.get(mark)).cast("long").alias(name) for name, mark in named.items()),
     )
 
 

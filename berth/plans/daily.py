@@ -115,7 +115,7 @@ class Warehouse:
         seg = self.store.write_segment("raw_events", new.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
         written = self.spark.read.parquet(seg["path"])
         manifest = ev_src.manifest_rows(written).withColumn("batch_id", F.lit(self.run_id).cast("long"))
-        mseg = self.store.write_segment("file_manifest", manifest.coalesce(1), self.run_id)
+        mseg = self.store.write_segment("file_manifest", manifest, self.run_id)
         self.store.commit({
             "raw_events": {"mode": "append", "segments": [seg]},
             "file_manifest": {"mode": "append", "segments": [mseg]},
@@ -178,7 +178,7 @@ class Warehouse:
             prev = dims.without_unknown(prev, sk) if prev is not None else None
             d = fn(prev, st(table), now)
             unknown_row = dict(unknown, updated_at=None)
-            self.store.replace(f"dim_{table}", dims.with_unknown(d, unknown_row).coalesce(1), self.run_id)
+            self.store.replace(f"dim_{table}", dims.with_unknown(d, unknown_row), self.run_id)
         self.store.replace("dim_tariff_tiers",
                            dims.tariff_dimension(self.store.read("dim_tariff_tiers"), st("tariff_tiers"), now).coalesce(1),
                            self.run_id)
@@ -222,7 +222,7 @@ class Warehouse:
         obs = _count_obs("charges")
         seg_charges = self.store.write_segment(
             "dd_charges", charges.select(*CHARGE_STORE_COLUMNS).observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
-        seg_q = self.store.write_segment("quarantine", quality.quarantine_cycles(cycles).coalesce(1), self.run_id)
+        seg_q = self.store.write_segment("quarantine", quality.quarantine_cycles(cycles), self.run_id)
         summary = cycles.agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("exclude_reason").isNotNull()).alias("x")).first()
         pending = {"event_cycles": seg_cycles, "dd_charges": seg_charges, "quarantine": seg_q}
         return pending, {"read": summary["c"], "inserted": obs.get["n"], "rejected": summary["x"]}

@@ -1,7 +1,8 @@
 """Named jobs: each takes a Spark session and the folder of source tables and returns a DataFrame.
 
 Reports run on :class:`~berth.plans.model.Model`, one lazy plan over the
-source tables. Jobs about loading, gating or history build a stored warehouse
+source tables; given a :class:`~berth.plans.daily.Warehouse` in place of the
+folder, they read what it has stored. Jobs about loading, gating or history build a stored warehouse
 with :class:`~berth.plans.daily.Warehouse` in a fresh folder under the
 session's shared ``spark.checkpoint.dir``.
 """
@@ -18,9 +19,9 @@ from ..schemas import CHARGE_COLUMNS, CHECK_COLUMNS, CYCLE_COLUMNS, FACT_COLUMNS
 from ..sources import events as ev_src
 from ..sources import tables as src
 from ..sources.store import shared_folder
-from . import analytics, audit, marts
+from . import accrual, analytics, audit, marts
 from .daily import Warehouse
-from .model import Model
+from .model import Model, StoredModel, layers
 
 INCREMENTAL_SPLIT = _dt.date(2026, 3, 31)
 
@@ -227,6 +228,43 @@ def reconcile_loads(spark, folder, split=INCREMENTAL_SPLIT):
         "measure", "full_value", "incremental_value")
 
 
+def charge_adjustments(spark, folder, split=_dt.date(2026, 5, 31)):
+    """What the daily run over all files changes in the charges published by the run up to ``split``."""
+    wh = new_warehouse(spark, folder)
+    before = wh.daily_load(until=split)
+    return accrual.charge_adjustments(before, wh.daily_load())
+
+
+def refresh_reports(wh: Warehouse) -> DataFrame:
+    """Replace the stored report tables with what the warehouse holds now, in one commit; a row per table.
+
+    Only committed tables are read, so files that have landed but are not loaded change nothing.
+    """
+    m = StoredModel(wh)
+    tables = {
+        "exposure_mart": _mart(m).select(*marts.EXPOSURE_MART_COLUMNS),
+        "date_mart": marts.date_mart(m.calendar, m.charges()),
+        "latest_checks": _latest_results(wh),
+        "quarantine_summary": marts.quarantine_summary(m.quarantine),
+    }
+    written = {name: wh.store.write_segment(f"report_{name}", table, wh.run_id) for name, table in tables.items()}
+    wh.store.commit({f"report_{name}": {"mode": "replace", "segments": [segment]} for name, segment in written.items()})
+    usd = F.coalesce(F.sum("charge_usd"), F.lit(0)).cast("decimal(18,2)")
+    rows = [
+        wh.table(f"report_{name}")
+        .agg(F.count(F.lit(1)).alias("row_count"), (usd if name == "exposure_mart" else F.lit(None).cast("decimal(18,2)")).alias("total_usd"))
+        .select(F.lit(name).alias("report"), "row_count", "total_usd")
+        for name in tables
+    ]
+    return rows[0].union(rows[1]).union(rows[2]).union(rows[3])
+
+
+def publish_reports(spark, folder):
+    wh = new_warehouse(spark, folder)
+    wh.daily_load()
+    return refresh_reports(wh)
+
+
 def layer_census(spark, folder, as_of=None):
     wh = new_warehouse(spark, folder)
     wh.daily_load(as_of=as_of)
@@ -256,52 +294,52 @@ def recent_runs(spark, folder, n=20):
     wh.daily_load()
     wh2 = Warehouse(spark, wh.root, folder)
     wh2.daily_load()
-    return audit.recent_runs(wh2.table("run_log"), n)
+    return audit.recent_runs(wh2.table("run_log"), n, {name: wh2.store.mark(name) for name in ("raw_mark_candidate", "stg_mark", "fact_mark")})
 
 
 # --- analytics -------------------------------------------------------------------------
 
 def top_customers_by_port(spark, folder, as_of=None, k=3):
-    m = Model(spark, folder)
+    m = layers(spark, folder)
     return analytics.top_customers_by_port(m.charges(as_of), m.snapshot("shippers"), m.snapshot("ports"), k)
 
 
 def running_exposure(spark, folder, as_of=None, top_n=5):
-    m = Model(spark, folder)
+    m = layers(spark, folder)
     return analytics.running_exposure(m.charges(as_of), m.snapshot("shippers"), top_n)
 
 
 def idle_time_by_port(spark, folder):
-    return analytics.idle_time_by_port(Model(spark, folder).fact)
+    return analytics.idle_time_by_port(layers(spark, folder).fact)
 
 
 def late_return_streaks(spark, folder, as_of=None):
-    m = Model(spark, folder)
+    m = layers(spark, folder)
     return analytics.late_return_streaks(m.charges(as_of), m.snapshot("shippers"))
 
 
 def month_over_month_by_port(spark, folder, as_of=None):
-    return analytics.month_over_month_by_port(Model(spark, folder).charges(as_of))
+    return analytics.month_over_month_by_port(layers(spark, folder).charges(as_of))
 
 
 def impossible_sequences(spark, folder):
-    return analytics.impossible_sequences(Model(spark, folder).fact)
+    return analytics.impossible_sequences(layers(spark, folder).fact)
 
 
 def sequence_check(spark, folder):
-    return analytics.sequence_check(Model(spark, folder).fact)
+    return analytics.sequence_check(layers(spark, folder).fact)
 
 
 def early_gate_outs(spark, folder, n=10):
-    return analytics.early_gate_outs(Model(spark, folder).fact, n)
+    return analytics.early_gate_outs(layers(spark, folder).fact, n)
 
 
 def dwell_quantiles_by_port(spark, folder):
-    return analytics.dwell_quantiles_by_port(Model(spark, folder).cycles)
+    return analytics.dwell_quantiles_by_port(layers(spark, folder).cycles)
 
 
 def median_charge_days_pivot(spark, folder, as_of=None):
-    return analytics.median_charge_days_pivot(Model(spark, folder).charges(as_of))
+    return analytics.median_charge_days_pivot(layers(spark, folder).charges(as_of))
 
 
 # --- marts and dashboard ------------------------------------------------------------------
@@ -311,82 +349,91 @@ def _mart(m: Model, as_of=None) -> DataFrame:
 
 
 def exposure_mart(spark, folder, as_of=None):
-    return _mart(Model(spark, folder), as_of).select(*marts.EXPOSURE_MART_COLUMNS)
+    return _mart(layers(spark, folder), as_of).select(*marts.EXPOSURE_MART_COLUMNS)
 
 
 def date_mart(spark, folder, as_of=None):
-    m = Model(spark, folder)
+    m = layers(spark, folder)
     return marts.date_mart(m.calendar, m.charges(as_of))
 
 
 def quarantine_summary(spark, folder, total=False):
-    return marts.quarantine_summary(Model(spark, folder).quarantine, total)
+    return marts.quarantine_summary(layers(spark, folder).quarantine, total)
 
 
 def measures_by_slice(spark, folder, as_of=None):
-    return marts.measures_by_slice(_mart(Model(spark, folder), as_of))
+    return marts.measures_by_slice(_mart(layers(spark, folder), as_of))
+
+
+def slicer_selections(spark, folder, as_of=None):
+    return marts.slicer_selections(_mart(layers(spark, folder), as_of))
+
+
+def daily_accrual(spark, folder, as_of=None):
+    m = layers(spark, folder)
+    return accrual.daily_accrual(m.charges(as_of), m.snapshot("tariff_tiers"))
 
 
 def monthly_measures(spark, folder, as_of=None):
-    m = Model(spark, folder)
-    return marts.monthly_measures(_mart(m, as_of), marts.date_mart(m.calendar, m.charges(as_of)))
+    m = layers(spark, folder)
+    return marts.monthly_measures(marts.measured_charges(m.charges(as_of)), marts.date_mart(m.calendar, m.charges(as_of)))
 
 
 def exposure_kpis(spark, folder, as_of=None):
-    return marts.exposure_kpis(_mart(Model(spark, folder), as_of))
+    return marts.exposure_kpis(marts.measured_charges(layers(spark, folder).charges(as_of)))
 
 
 def exposure_by_month(spark, folder, as_of=None):
-    return marts.exposure_by_month(_mart(Model(spark, folder), as_of))
+    return marts.exposure_by_month(marts.measured_charges(layers(spark, folder).charges(as_of)))
 
 
 def exposure_by_port(spark, folder, as_of=None):
-    return marts.exposure_by_port(_mart(Model(spark, folder), as_of))
+    return marts.exposure_by_port(_mart(layers(spark, folder), as_of))
 
 
 def top_customers(spark, folder, as_of=None, n=10):
-    return marts.top_customers(_mart(Model(spark, folder), as_of), n)
+    return marts.top_customers(_mart(layers(spark, folder), as_of), n)
 
 
 def late_returner_profile(spark, folder, as_of=None):
-    return marts.late_returner_profile(_mart(Model(spark, folder), as_of))
+    return marts.late_returner_profile(_mart(layers(spark, folder), as_of))
 
 
 # --- audits -------------------------------------------------------------------------------
 
 def reject_summary(spark, folder):
-    return audit.reject_summary(Model(spark, folder).rejected)
+    return audit.reject_summary(layers(spark, folder).rejected)
 
 
 def scd2_audit(spark, folder):
-    return audit.scd2_audit(Model(spark, folder).container_dim)
+    return audit.scd2_audit(layers(spark, folder).container_dim)
 
 
 def version_history(spark, folder, container_no=None):
-    return audit.version_history(Model(spark, folder).container_dim, container_no)
+    return audit.version_history(layers(spark, folder).container_dim, container_no)
 
 
 def unknown_member_counts(spark, folder):
-    return audit.unknown_member_counts(Model(spark, folder).fact)
+    return audit.unknown_member_counts(layers(spark, folder).fact)
 
 
 def late_arrivals(spark, folder):
-    return audit.late_arrivals(Model(spark, folder).staged)
+    return audit.late_arrivals(layers(spark, folder).staged)
 
 
 def event_profile(spark, folder):
-    return audit.event_profile(Model(spark, folder).fact)
+    return audit.event_profile(layers(spark, folder).fact)
 
 
 def container_timeline(spark, folder, container_no=None):
-    m = Model(spark, folder)
+    m = layers(spark, folder)
     return audit.container_timeline(m.fact, m.container_dim, container_no)
 
 
 def charge_summary(spark, folder, as_of=None):
-    return audit.charge_summary(Model(spark, folder).charges(as_of))
+    return audit.charge_summary(layers(spark, folder).charges(as_of))
 
 
 def slowest_returners(spark, folder, as_of=None, n=10):
-    m = Model(spark, folder)
+    m = layers(spark, folder)
     return audit.slowest_returners(m.charges(as_of), m.snapshot("shippers"), n)

@@ -51,6 +51,14 @@ def exposure_mart(charges: DataFrame, container_dim: DataFrame, shippers: DataFr
     )
 
 
+def measured_charges(charges: DataFrame) -> DataFrame:
+    """Charges with the columns that measures read, for tables that name no version, customer or port."""
+    return charges.select(
+        "charge_type", "charge_days", "charge_usd", year_month("start_date").alias("year_month"),
+        F.col("is_open").cast("int").alias("is_open"), (F.col("charge_usd") > 0).cast("int").alias("over_free_time"),
+    )
+
+
 DATE_MART_COLUMNS = [
     "date_key", "full_date", "day_of_month", "day_name", "is_weekend", "month_no", "month_name", "year_month",
     "quarter_no", "year_no",
@@ -102,6 +110,32 @@ def measures_by_slice(mart: DataFrame) -> DataFrame:
     ])
 
 
+def slicer_selections(mart: DataFrame) -> DataFrame:
+    """The measures for every setting of the slicers on charge type, container type and segment; null is unset.
+
+    Demurrage and detention measures name their own charge type, so they ignore that slicer and obey the other two.
+    """
+    slicers = ["charge_type", "container_type", "segment"]
+    own_type = [K.demurrage_usd, K.detention_usd, K.avg_closed_detention_days, K.closed_detention_cycles]
+    sliced = [K.total_usd, K.open_exposure_usd, K.charge_cycles, K.cycles_over_free_time, K.share_over_free_time]
+
+    def settings(by: list[str], measures) -> DataFrame:
+        flags = [F.grouping(c).alias(f"_unset_{c}") for c in by]
+        cube = mart.cube(*by).agg(*[m() for m in measures], *flags)
+        # A null that is a value and not an unset slicer cannot be selected.
+        for c in by:
+            cube = cube.filter((F.col(f"_unset_{c}") == 1) | F.col(c).isNotNull())
+        return cube.drop(*(f"_unset_{c}" for c in by))
+
+    own = settings(slicers[1:], own_type).withColumnsRenamed({c: f"_{c}" for c in slicers[1:]})
+    return settings(slicers, sliced).join(
+        own, F.col("container_type").eqNullSafe(F.col("_container_type")) & F.col("segment").eqNullSafe(F.col("_segment"))
+    ).select(
+        *slicers, "total_usd", "demurrage_usd", "detention_usd", "open_exposure_usd", "charge_cycles", "cycles_over_free_time",
+        "share_over_free_time", "avg_closed_detention_days", "closed_detention_cycles",
+    )
+
+
 def exposure_kpis(mart: DataFrame) -> DataFrame:
     return measure_table(mart, [], [K.total_usd, K.demurrage_usd, K.detention_usd, K.open_exposure_usd,
                                     K.share_over_free_time])

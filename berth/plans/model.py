@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleanse, cycles as cyc, dimensions as dims, facts, quality, rating
+from ..schemas import FACT_STORE_COLUMNS, RAW_COLUMNS, REJECTED_COLUMNS, STAGED_COLUMNS
 from ..sources import events as ev_src
 from ..sources import tables as src
 from ..sources.store import shared_folder
+from .daily import Warehouse
 
 # Fixed update time for dimensions built by a model: they are derived, not maintained.
 MODEL_TIME = _dt.datetime(2000, 1, 1)
@@ -118,3 +120,58 @@ class Model:
     @cached_property
     def quarantine(self) -> DataFrame:
         return quality.quarantine_cycles(self.cycles)
+
+
+class StoredModel(Model):
+    """The same layers as a stored warehouse holds them: nothing is read from the feed or staged again."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.source)
+        self._table = warehouse.table
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self._table("raw_events").select(*RAW_COLUMNS)
+
+    @cached_property
+    def staged(self) -> DataFrame:
+        return self._table("staged_events").select(*STAGED_COLUMNS)
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return self._table("rejected_events").select(*REJECTED_COLUMNS)
+
+    def snapshot(self, table: str) -> DataFrame:
+        return self._table(f"stg_{table}")
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._table("calendar_days")
+
+    @cached_property
+    def container_dim(self) -> DataFrame:
+        return self._table("dim_container")
+
+    def dimension(self, name: str) -> DataFrame:
+        return self._table(f"dim_{name}").drop("updated_at")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._table("event_fact").select(*FACT_STORE_COLUMNS)
+
+    @cached_property
+    def cycles(self) -> DataFrame:
+        return self._table("event_cycles")
+
+    def charges(self, as_of=None) -> DataFrame:
+        """The published charges; priced anew from the stored cycles only for a date of one's own."""
+        return self._table("dd_charges") if as_of is None else super().charges(as_of)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return self._table("quarantine")
+
+
+def layers(spark: SparkSession, source: str | Warehouse) -> Model:
+    """The layers of a stored warehouse, or those derived from a folder of source tables."""
+    return StoredModel(source) if isinstance(source, Warehouse) else Model(spark, source)

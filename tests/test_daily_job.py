@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from berth.operators.quality import QualityGateError
+from berth.plans import jobs
 from berth.plans.daily import StopRequested, Warehouse
 from berth.sources.store import shared_folder
 from tests.feed import TARIFF, landed, snapshot
@@ -186,3 +187,21 @@ def test_every_public_run_takes_a_new_id_and_strands_no_line(spark, source, tmp_
     assert counts["raw_events"] == 10 == counts["staged_events"] + counts["rejected_events"]
     assert {"EV8", "EV9"} <= {r.event_id for r in wh.table("event_fact").collect()}
     assert wh.table("check_results").groupBy("dq_run_id").count().filter("count <> 14").count() == 0
+
+
+def test_reports_read_the_stored_warehouse(spark, source, tmp_path):
+    folder = _own_source(spark, source, tmp_path)
+    wh = Warehouse(spark, shared_folder(spark, "test"), folder)
+    charges = wh.daily_load()
+    reports = [
+        jobs.top_customers_by_port, jobs.idle_time_by_port, jobs.impossible_sequences, jobs.exposure_mart, jobs.date_mart, jobs.exposure_kpis,
+        jobs.exposure_by_month, jobs.monthly_measures, jobs.measures_by_slice, jobs.quarantine_summary, jobs.reject_summary, jobs.late_arrivals,
+    ]
+    expected = [sorted(map(repr, report(spark, folder).collect())) for report in reports]
+    # A file that has landed but is not loaded is not seen.
+    _add_file(spark, folder, "06", ("EV8", "TSTU0000001", "LOAD", "2026-03-06 09:00:00", "P1", "BK9", None))
+    assert [sorted(map(repr, report(spark, wh).collect())) for report in reports] == expected
+    total = sum(r.charge_usd for r in charges.collect())
+    first = {r.report: (r.row_count, r.total_usd) for r in jobs.refresh_reports(wh).collect()}
+    assert first["exposure_mart"] == (charges.count(), total) and first["latest_checks"] == (14, None) and first["date_mart"] == (31, None)
+    assert {r.report: (r.row_count, r.total_usd) for r in jobs.refresh_reports(wh).collect()} == first
