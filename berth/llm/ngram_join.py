@@ -9,6 +9,8 @@ of its lists, the set that has the member earliest. A set that links to the anch
 both reach the same documents. Then only the sets outside the anchor's component search their lists further, block by
 block, and skip blocks whose positions and sizes rule out a link. A list of thousands of near copies thus costs one
 comparison each instead of one for every pair.
+
+Before texts are fetched for a comparison, short bit maps of both sets rule out most pairs that cannot link.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _FREQUENCY_BITS = 20
 _LIST_ROWS = 2_000
 #: Bits that mark the documents of the index's lists.
 _MEMBER_BITS = 22
+#: Bits of a set's map; each tells whether an odd number of members fall on it.
+_MAP_BITS = 1_024
 #: Positions of an index list that are skipped or searched together.
 _BLOCK_POSITIONS = 4
 
@@ -54,9 +58,17 @@ def _digest(members: np.ndarray) -> tuple[int, int]:
     return tuple(int(mix(members ^ np.uint64(salt)).sum(dtype=np.uint64)) - (1 << 63) for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 
 
+def _odd_map(members: np.ndarray) -> np.ndarray:
+    """A set's map as 64-bit numbers. Maps of two sets differ in no more bits than the sets do in members."""
+    counts = np.bincount((members % np.uint64(_MAP_BITS)).astype(np.int64), minlength=_MAP_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """A row per document (`doc_id, n, d1, d2`), and rows that count frequent n-grams (`bucket, uses`)."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("d1", pa.int64()), ("d2", pa.int64()), ("bucket", pa.int64()), ("uses", pa.int64())])
+    """A row per document (`doc_id, n, d1, d2, bits`), and rows that count frequent n-grams (`bucket, uses`)."""
+    schema = pa.schema(
+        [(name, pa.int64()) for name in ("doc_id", "n", "d1", "d2")] + [("bits", pa.list_(pa.int64())), ("bucket", pa.int64()), ("uses", pa.int64())]
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(1 << _FREQUENCY_BITS, np.int64)
@@ -66,17 +78,19 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 members = np.concatenate(sets)
                 uses += np.bincount((members >> np.uint64(64 - _FREQUENCY_BITS)).astype(np.int64), minlength=len(uses))
                 digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
+                maps = np.concatenate([_odd_map(s) for s in sets])
+                bits = pa.ListArray.from_arrays(np.arange(0, len(maps) + 1, _MAP_BITS // 64, dtype=np.int32), pa.array(maps))
                 none = pa.nulls(len(sets), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), none, none],
+                    [batch["doc_id"].slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]), bits, none, none],
                     schema=schema,
                 )
         usual = uses.mean()
         frequent = np.flatnonzero(uses > usual + 6 * np.sqrt(usual) + 8)
         none = pa.nulls(len(frequent), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(frequent), pa.array(uses[frequent])], schema=schema)
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.nulls(len(frequent), schema.field("bits").type), pa.array(frequent), pa.array(uses[frequent])], schema=schema)
 
-    return docs.mapInArrow(describe, "doc_id long, n long, d1 long, d2 long, bucket long, uses long")
+    return docs.mapInArrow(describe, "doc_id long, n long, d1 long, d2 long, bits array<long>, bucket long, uses long")
 
 
 def _may_link(percent: int, n1: Column, rest1: Column, n2: Column, rest2: Column) -> Column:
@@ -133,7 +147,17 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(marks[batch["bucket"].to_numpy()])).drop_columns(["bucket"])
 
     near = docs.select(F.col("doc_id").alias("id"), "text").select("*", bucket).mapInArrow(keep, "id long, text string")
-    return near.join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return near.join(ids, "id", "left_semi").distinct()
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs `a, b` without those whose maps differ in more bits than linked sets of their sizes differ in members."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    unequal = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(unequal, F.lit(0), lambda total, bits: total + bits)
+    near = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b").distinct()
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -178,7 +202,7 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     uses[frequent["bucket"].to_numpy()] = frequent["uses"].to_numpy()
 
     # Equal sets are one: the document with the smallest id stands for all of them.
-    rows = described.where("bucket is null").select("doc_id", "n", "d1", "d2")
+    rows = described.where("bucket is null").select("doc_id", "n", "d1", "d2", "bits")
     sets = rows.where("doc_id is not null and n > 0")
     same = sets.groupBy("d1", "d2", "n").agg(F.min("doc_id").alias("first_id"))
     first_of = stored(sets.join(same, ["d1", "d2", "n"]).select("doc_id", "first_id").distinct(), "first")
@@ -190,14 +214,18 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     lists = stored(
         shared.join(first_of, "doc_id").groupBy("member", F.col("first_id").alias("id"), "n").agg(F.max("rest").alias("rest")), "lists"
     )
-    texts = stored(_texts_of(docs, lists.select("id").distinct()), "texts")
+
+    def linked_of(pairs: DataFrame, name: str) -> DataFrame:
+        possible = stored(_possible(pairs, sets, percent), f"{name}-possible")
+        ids = possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct()
+        return stored(_linked(possible, stored(_texts_of(docs, ids), f"{name}-texts"), size, percent), f"{name}-links")
 
     # First step: each set against the anchor of its lists.
     anchor = lists.groupBy("member").agg(F.min(F.struct(F.col("n") - F.col("rest"), "n", "id", "rest")).alias("anchor"), F.count("*").alias("entries"))
     anchored = lists.join(anchor.where("entries > 1"), "member")
     near = (F.col("id") != F.col("anchor.id")) & _may_link(percent, F.col("n"), F.col("rest"), F.col("anchor.n"), F.col("anchor.rest"))
     pairs = stored(anchored.where(near).select(F.col("id").alias("a"), F.col("anchor.id").alias("b")).distinct(), "pairs")
-    links = stored(_linked(pairs, texts, size, percent), "links")
+    links = linked_of(pairs, "anchor")
     reached = connected_components(links)
 
     # Second step: sets outside their anchor's component against all blocks of the list that may hold a link.
@@ -215,7 +243,7 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     )
     found = open_blocks.join(mixed, ["member", "block"]).where(wanted).select(F.col("own_id").alias("a"), F.col("id").alias("b")).distinct()
     tried = pairs.union(pairs.select("b", "a"))
-    more = _linked(found.join(tried, ["a", "b"], "left_anti"), texts, size, percent)
+    more = linked_of(found.join(tried, ["a", "b"], "left_anti"), "block")
 
     # Copies are no part of the graph: they take the component of the document that stands for them.
     linked = connected_components(links.union(more))
