@@ -34,7 +34,7 @@ _LIST_ROWS = 2_000
 #: Bits that mark the documents of the index's lists.
 _MEMBER_BITS = 22
 #: Bits of a set's map; each tells whether an odd number of members fall on it.
-_MAP_BITS = 1_024
+_MAP_BITS = 4_096
 #: Positions of an index list that are skipped or searched together.
 _BLOCK_POSITIONS = 4
 
