@@ -69,13 +69,18 @@ def _without_near_copies(texts: DataFrame) -> DataFrame:
 def learn_toxic_terms(docs: DataFrame, labels: DataFrame) -> ToxicTerms:
     """Learn from `doc_id, text` and `doc_id, toxic` (0 or 1; null is left out).
 
-    At most MOST_LABELLED documents of each kind are used, picked by a hash of the id. Without toxic documents the
+    At most MOST_LABELLED documents of each kind are used, picked by a hash of the id. Each stands for as many labelled
+    documents of its kind as were left out for it, so that shares are those of all labels. Without toxic documents the
     lexicon is empty and every score 0.
     """
     spark = docs.sparkSession
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = labels.where("doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     picked = known.where("toxic = 1").orderBy(*order).limit(MOST_LABELLED).union(known.where("toxic = 0").orderBy(*order).limit(MOST_LABELLED))
+    labels_of = {r.toxic: r["count"] for r in known.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
+    stands_for = [max(1, labels_of.get(kind, 0) / MOST_LABELLED) for kind in (0, 1)]
+    # What a clean text of the sample counts beside a toxic one.
+    clean_weight = stands_for[0] / stands_for[1]
     folder = shared_folder(spark, "toxic-sample")
     labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text is not null")
     _without_near_copies(labelled).select("text", "toxic").write.parquet(folder)
@@ -84,12 +89,13 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame) -> ToxicTerms:
     words = sample.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(3, 40))
     counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    base = size.get(1, 0) / max(1, sum(size.values()))
-    # Rare words stand in toxic texts alone by chance. Of w words found that often, one
-    # is expected to stand in k toxic texts alone if w * base**k is 1.
-    by_chance = math.log(max(1, counts.where(F.col("n") >= LEAST_TEXTS).count())) / -math.log(min(max(base, 1e-9), 0.99))
+    sampled = size.get(1, 0) / max(1, sum(size.values()))
+    base = size.get(1, 0) / max(1, size.get(1, 0) + clean_weight * size.get(0, 0))
+    # Rare words stand in toxic texts alone by chance. Of w words found that often, one is expected to stand in k toxic
+    # texts of the sample alone if w * sampled**k is 1. This chance depends on the texts drawn, not on their weights.
+    by_chance = math.log(max(1, counts.where(F.col("n") >= LEAST_TEXTS).count())) / -math.log(min(max(sampled, 1e-9), 0.99))
     least = max(LEAST_TEXTS, math.ceil(by_chance))
-    candidates = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_PRECISION * F.col("n")))
+    candidates = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_PRECISION * (F.col("toxic") + clean_weight * (F.col("n") - F.col("toxic")))))
     terms = [r.word for r in candidates.orderBy(F.desc("toxic"), "word").limit(MOST_TERMS).collect()]
     automaton = build_automaton(terms)
     shared = spark.sparkContext.broadcast(automaton)
@@ -105,10 +111,10 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame) -> ToxicTerms:
 
     measured = sample.mapInArrow(match, "term int, edits int, toxic int").groupBy("term", "edits").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
     precision = np.zeros((max(1, len(terms)), 2))
-    near = [(r.toxic, r.n) for r in measured if r.edits]
-    precision[:, 1] = sum(t for t, _ in near) / (sum(n for _, n in near) + 1)
-    for r in measured:
-        precision[r.term, r.edits] = (r.toxic + base) / (r.n + 1)
+    found = [(r.term, r.edits, r.toxic, r.toxic + clean_weight * (r.n - r.toxic)) for r in measured]
+    precision[:, 1] = sum(toxic for _, edits, toxic, _ in found if edits) / (sum(n for _, edits, _, n in found if edits) + 1)
+    for term, edits, toxic, n in found:
+        precision[term, edits] = (toxic + base) / (n + 1)
     # Evidence no better than the share of toxic texts is none.
     return ToxicTerms(automaton, np.clip((precision - base) / (1 - base) if base < 1 else precision, 0, 1))
 

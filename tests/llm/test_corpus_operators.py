@@ -194,6 +194,18 @@ def test_quoted_insults_weigh_less(spark):
     assert toxicity.score_toxicity(cases.limit(0), terms).count() == 0
 
 
+def test_toxic_terms_keep_the_share_of_all_labels(spark, monkeypatch):
+    # Invented texts; "knave" stands for an insult. "harvest" is in all 100 toxic texts and in 112 of 900 clean ones.
+    monkeypatch.setattr(toxicity, "MOST_LABELLED", 100)
+    rng = random.Random(5)
+    rows = [(i, _sentence(rng, 40) + (" knave harvest" if i < 100 else " harvest" if i % 8 == 0 else ""), int(i < 100)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.learn_toxic_terms(table.drop("toxic"), table.select("doc_id", "toxic"))
+    cases = spark.createDataFrame([(1, "a good harvest"), (2, "you knave")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(cases, terms).collect()}
+    assert score[1] == 0 and score[2] > 0.7
+
+
 def test_quality_neighbours(spark):
     rng = random.Random(2)
     good = [(i, _sentence(rng, 80), 1) for i in range(60)]
