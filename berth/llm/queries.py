@@ -16,8 +16,6 @@ URL_RULES = [
     url_filter.UrlRule("block", "example.com", "/de/"),
     url_filter.UrlRule("allow", "org", "/fr/"),
 ]
-#: Most trusted documents that the quality rules learn from.
-TRUSTED_DOCUMENTS = 5_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,13 +64,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule counts and verdict of every document, measured against a sample of documents labelled good.
-
-    The sample is bounded (TRUSTED_DOCUMENTS) and picked by a hash of the id; corpus counts cover every document.
-    """
+    """Rule counts and verdict of every document, measured against all documents labelled good."""
     docs = _table(spark, folder, "documents")
-    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    return quality_rules.apply_quality_rules(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return quality_rules.apply_quality_rules(docs, docs.join(good, "doc_id", "left_semi"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from berth.llm import decontaminate, lexicon, mixing, ngram_join, quality_classifier, quality_rules, token_counts, token_records, toxicity, url_filter, warc_derivatives
+from berth.llm import decontaminate, lexicon, mixing, ngram_join, quality_classifier, quality_rules, queries, token_counts, token_records, toxicity, url_filter, warc_derivatives
 from berth.sources.store import shared_folder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -98,6 +98,15 @@ def test_quality_counts(docs, texts, empty):
     assert quality_rules.apply_quality_rules(empty, empty).count() == 0
 
 
+def test_quality_rules_count_every_trusted_document(spark, tmp_path):
+    table = spark.range(6000).selectExpr("id as doc_id", "concat('crate ', id % 700, ' of grain ', id % 11) as text", "int(id % 10 > 0) as quality")
+    table.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    table.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    ratios = {r.doc_id: r.log_ratio for r in queries.document_quality_rules(spark, str(tmp_path)).collect()}
+    expected = quality_rules.apply_quality_rules(table, table.where("quality = 1")).collect()
+    assert ratios == {r.doc_id: pytest.approx(r.log_ratio, abs=1e-12) for r in expected}
+
+
 def test_similar_documents(docs, texts, empty):
     def members(text):
         words = _words(_low(text))
