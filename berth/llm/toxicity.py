@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from berth.llm.lexicon import Automaton, build_automaton, find_terms, letter_classes
+from berth.llm.lexicon import DISGUISED, Automaton, build_automaton, find_terms, letter_classes
 from berth.llm.words import Texts, text_blocks
 from berth.sources.store import shared_folder
 
@@ -38,7 +38,7 @@ _ADDRESSED = re.compile(r"\b(?:you|your|you're|u r|du|dich|dein|ihr|tu|toi|vous|
 
 
 class ToxicTerms(NamedTuple):
-    """The automaton, and per term the share of toxic texts among those with the term, exact and one edit away."""
+    """The automaton, and per term the share of toxic texts among those with the term: exact, one edit away, disguised."""
 
     automaton: Automaton
     precision: np.ndarray
@@ -110,11 +110,17 @@ def learn_toxic_terms(docs: DataFrame, labels: DataFrame) -> ToxicTerms:
                 yield pa.RecordBatch.from_arrays([pa.array(found[1].astype(np.int32)), pa.array(found[2].astype(np.int32)), pa.array(toxic.astype(np.int32))], ["term", "edits", "toxic"])
 
     measured = sample.mapInArrow(match, "term int, edits int, toxic int").groupBy("term", "edits").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
-    precision = np.zeros((max(1, len(terms)), 2))
+    precision = np.zeros((max(1, len(terms)), 3))
     found = [(r.term, r.edits, r.toxic, r.toxic + clean_weight * (r.n - r.toxic)) for r in measured]
-    precision[:, 1] = sum(toxic for _, edits, toxic, _ in found if edits) / (sum(n for _, edits, _, n in found if edits) + 1)
+    precision[:, 1] = sum(toxic for _, edits, toxic, _ in found if edits == 1) / (sum(n for _, edits, _, n in found if edits == 1) + 1)
     for term, edits, toxic, n in found:
-        precision[term, edits] = (toxic + base) / (n + 1)
+        if edits != DISGUISED:
+            precision[term, edits] = (toxic + base) / (n + 1)
+    # A disguised term tells as much as the plain one, unless the labels say otherwise.
+    precision[:, DISGUISED] = precision[:, 0]
+    for term, edits, toxic, n in found:
+        if edits == DISGUISED:
+            precision[term, edits] = (toxic + precision[term, 0]) / (n + 1)
     # Evidence no better than the share of toxic texts is none.
     return ToxicTerms(automaton, np.clip((precision - base) / (1 - base) if base < 1 else precision, 0, 1))
 

@@ -192,13 +192,26 @@ def test_lexicon_finds_every_word_one_edit_away():
     assert got == {w.lower() for w in words if any(edits(w.lower(), t) <= (len(t) >= lexicon.MIN_FUZZY_LENGTH) for t in terms)}
 
 
+def test_lexicon_finds_disguised_and_chinese_terms():
+    # Invented spellings; "knave", "scoundrel", "oaf" and a repeated Chinese word for "villain" stand for insults.
+    automaton = lexicon.build_automaton(["knave", "scoundrel", "oaf", "坏蛋坏蛋坏"])
+    rows = ["a kn4ve, (sc*undrel's) o@f", "knave's kn", "4ve k n4ve sco undrel 4.5 o", "你好。坏蛋坏蛋坏！", "坏蛋坏人坏 it's"]
+    data = [row.encode() for row in rows]
+    texts = lexicon.Texts(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    hits = lexicon.find_terms(texts, automaton, lexicon.letter_classes(automaton))
+    assert [(r, rows[r][a:b], e) for r, a, b, _, e in zip(*(x.tolist() for x in hits))] == [
+        (0, "kn4ve", 2), (0, "sc*undrel", 2), (0, "o@f", 2), (1, "knave", 0), (3, "坏蛋坏蛋坏", 0), (4, "坏蛋坏人坏", 1),
+    ]
+
+
 def test_quoted_insults_weigh_less(spark):
     # Invented sentences; "knave" stands for an insult.
     rows = [(i, f"note {i} {chr(97 + i % 26) * 3} " + ("you knave" if i % 2 else "good day"), i % 2) for i in range(40)]
     train = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     terms = toxicity.learn_toxic_terms(train.drop("toxic"), train.select("doc_id", "toxic"))
-    cases = spark.createDataFrame([(1, "Go away, you knave!"), (2, "go away you knaves"), (3, 'He said "knave" in the play.'), (4, "A fine morning."), (5, None), (6, "")], "doc_id long, text string")
+    cases = spark.createDataFrame([(1, "Go away, you knave!"), (2, "go away you knaves"), (3, 'He said "knave" in the play.'), (4, "A fine morning."), (5, None), (6, ""), (7, "Go away, you kn*ve!")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(cases, terms).collect()}
+    assert score[7] > 0.7
     assert score[1] > 0.7 > score[3] > score[4] == score[5] == score[6] == 0
     assert toxicity.score_toxicity(cases.limit(0), terms).count() == 0
 
