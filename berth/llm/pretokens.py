@@ -56,6 +56,14 @@ def special_rows(column: pa.Array, specials: list[str]) -> np.ndarray:
     return found
 
 
+def solid_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes surely end no white space."""
+    solid = _SOLID[data]
+    wide = np.flatnonzero(data >= 0x80)
+    solid[wide] = ~(_MAY_BE_SPACE[data[np.maximum(wide - 1, 0)]] | _MAY_BE_SPACE[data[np.maximum(wide - 2, 0)]])
+    return solid
+
+
 def pieces(texts: Texts, whole: np.ndarray) -> Words:
     """Cut some rows into pieces and hash them; rows marked in `whole` stay one piece."""
     data, offsets = texts
@@ -64,10 +72,7 @@ def pieces(texts: Texts, whole: np.ndarray) -> Words:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none)
     kind = _KIND[data]
-    solid = _SOLID[data]
-    wide = np.flatnonzero(data >= 0x80)
-    unsure = _MAY_BE_SPACE[data[np.maximum(wide - 1, 0)]] | _MAY_BE_SPACE[data[np.maximum(wide - 2, 0)]]
-    solid[wide] = ~unsure
+    solid = solid_bytes(data)
     cut = np.zeros(n, bool)
     cut[1:] = ((kind[1:] == _SPACE) & solid[:-1]) | ((kind[1:] == _PUNCTUATION) & (kind[:-1] == _LETTER))
     for row in np.flatnonzero(whole):

@@ -19,6 +19,8 @@ from berth.llm.pretokens import load_tokenizer, piece_texts, pieces, special_row
 from berth.llm.words import text_blocks
 from berth.sources.store import shared_folder
 
+#: Pieces encoded at once.
+_ENCODED_AT_ONCE = 2_000
 #: Pieces whose counts every task holds (12 bytes each).
 FREQUENT_PIECES = 200_000
 
@@ -30,7 +32,7 @@ def _distinct_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         _, specials = load_tokenizer(tokenizer_path)
         for batch in batches:
             whole = special_rows(batch["text"], specials)
-            for first, end, texts in text_blocks(batch["text"], 4 << 20):
+            for first, end, texts in text_blocks(batch["text"]):
                 words = pieces(texts, whole[first:end])
                 hashes, at, uses = np.unique(words.hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -48,9 +50,11 @@ def count_piece_tokens(distinct: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, _ = load_tokenizer(tokenizer_path)
         for batch in batches:
-            encoded = tokenizer.encode_batch_fast(batch["piece"].to_pylist(), add_special_tokens=False)
-            tokens = pa.array([len(e) for e in encoded], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["hash"], batch["uses"], tokens], ["hash", "uses", "tokens"])
+            for first in range(0, len(batch), _ENCODED_AT_ONCE):
+                part = batch.slice(first, _ENCODED_AT_ONCE)
+                encoded = tokenizer.encode_batch_fast(part["piece"].to_pylist(), add_special_tokens=False)
+                tokens = pa.array([len(e) for e in encoded], pa.int64())
+                yield pa.RecordBatch.from_arrays([part["hash"], part["uses"], tokens], ["hash", "uses", "tokens"])
 
     return distinct.select("hash", "piece", "uses").mapInArrow(encode, "hash long, uses long, tokens long")
 
@@ -76,7 +80,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, freque
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             whole = special_rows(batch["text"], specials)
-            for first, end, texts in text_blocks(batch["text"], 4 << 20):
+            for first, end, texts in text_blocks(batch["text"]):
                 words = pieces(texts, whole[first:end])
                 n = end - first
                 hashes = words.hashes.view(np.int64)

@@ -7,14 +7,17 @@ are ASCII, so byte-wise splitting never cuts a character. Two different words sh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once; a longer text is handled alone.
-BLOCK_BYTES = 2 << 20
+#: Bytes and rows of text handled at once; a longer text is handled alone.
+BLOCK_BYTES = 512 << 10
+BLOCK_ROWS = 1_000
+#: Bytes that are looked at together inside a text, so that working memory does not grow with its length.
+_SLICE = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -67,7 +70,7 @@ class Words(NamedTuple):
 
 
 def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Texts]]:
-    """Cut a text column into runs of rows (first, end, texts) of about `block_bytes`; null counts as empty."""
+    """Cut a text column into runs of at most `BLOCK_ROWS` rows (first, end, texts) of about `block_bytes`; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -77,56 +80,74 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYT
     first = 0
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
+        end = min(end, first + BLOCK_ROWS)
         yield first, end, Texts(data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
         first = end
 
 
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
-
-
 def _powers_of(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        _powers, _inverses = _powers_of(_BASE, size), _powers_of(_BASE_INVERSE, size)
-    return _powers, _inverses
-
-
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash many spans of bytes at once; equal bytes give equal hashes wherever they stand."""
-    n = len(data)
-    powers, inverses = _power_tables(n + 1)
-    sums = np.empty(n + 1, np.uint64)
-    sums[0] = 0
-    np.cumsum(_BYTE_KEYS[data] * powers[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+_POWERS, _INVERSES = _powers_of(_BASE, _SLICE), _powers_of(_BASE_INVERSE, _SLICE)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kept: np.ndarray | None = None) -> np.ndarray:
+    """Hash many spans of bytes at once; equal bytes give equal hashes wherever they stand.
+
+    Spans come in order and do not overlap. With `kept`, one of the byte tables above, its entries are hashed in place of
+    the bytes. A hash is a polynomial in the span's bytes, taken from running sums over all data; the sums are made slice by
+    slice and kept only where spans begin and end.
+    """
+    keys = _BYTE_KEYS if kept is None else _BYTE_KEYS[kept]
+    slices = len(data) // _SLICE + 1
+    scales = _powers_of(pow(_BASE, _SLICE, 1 << 64), slices)
+    back = _powers_of(pow(_BASE_INVERSE, _SLICE, 1 << 64), slices)
+    hashes, shifts = np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint64)
+    sums = np.zeros(_SLICE + 1, np.uint64)
+    total = np.zeros(1, np.uint64)
+    opened = closed = 0
+    for i in range(slices):
+        begin = i * _SLICE
+        part = keys[data[begin : begin + _SLICE]]
+        np.cumsum(part * _POWERS[: len(part)], out=sums[1 : len(part) + 1])
+        new, done = slice(opened, np.searchsorted(starts, begin + _SLICE)), slice(closed, np.searchsorted(ends, begin + _SLICE))
+        at = starts[new] - begin
+        shifts[new] = back[i] * _INVERSES[at]
+        hashes[new] = (total + scales[i] * sums[at]) * shifts[new]
+        hashes[done] = (total + scales[i] * sums[ends[done] - begin]) * shifts[done] - hashes[done]
+        total += scales[i] * sums[len(part) : len(part) + 1]
+        opened, closed = new.stop, done.stop
+    return mix(hashes)
+
+
+def word_spans(inside: Callable[[int, int], np.ndarray], offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of bytes that belong to words start and end; a run also ends with its row.
+
+    `inside(a, b)` tells for bytes a to b which of them belong to words. It is asked slice by slice.
+    """
+    n = int(offsets[-1])
+    edges = np.unique(offsets)
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    last = False
+    for begin in range(0, n, _SLICE):
+        own = inside(begin, min(n, begin + _SLICE))
+        before = np.concatenate([[last], own[:-1]])
+        last = own[-1]
+        here = edges[np.searchsorted(edges, begin) : np.searchsorted(edges, begin + len(own))] - begin
+        cut = here[own[here] & before[here]] + begin
+        starts.append(np.sort(np.concatenate([np.flatnonzero(own & ~before) + begin, cut])))
+        ends.append(np.sort(np.concatenate([np.flatnonzero(before & ~own) + begin, cut])))
+    return np.concatenate(starts), np.concatenate([*ends, [n] if last else []]).astype(np.int64)
 
 
 def split_words(texts: Texts, kept: np.ndarray) -> Words:
     """Find and hash the words of some rows; `kept` is one of the byte tables above."""
     data, offsets = texts
-    n = len(data)
-    if not n:
-        none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none)
-    own = kept[data]
-    inside = own != 0
-    full = offsets[1:] > offsets[:-1]
-    before = np.empty(n, bool)
-    before[0], before[1:] = False, inside[:-1]
-    before[offsets[:-1][full]] = False
-    after = np.empty(n, bool)
-    after[-1], after[:-1] = False, inside[1:]
-    after[offsets[1:][full] - 1] = False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return Words(hash_spans(own, starts, ends), np.searchsorted(starts, offsets), starts, ends)
+    starts, ends = word_spans(lambda a, b: kept[data[a:b]] != 0, offsets)
+    return Words(hash_spans(data, starts, ends, kept), np.searchsorted(starts, offsets), starts, ends)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
