@@ -53,7 +53,7 @@ def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _digest(members: np.ndarray) -> tuple[int, int]:
+def set_digest(members: np.ndarray) -> tuple[int, int]:
     """128 bits that name a set."""
     return tuple(int(mix(members ^ np.uint64(salt)).sum(dtype=np.uint64)) - (1 << 63) for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
 
@@ -77,7 +77,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 sets = shingle_sets(texts, size)
                 members = np.concatenate(sets)
                 uses += np.bincount((members >> np.uint64(64 - _FREQUENCY_BITS)).astype(np.int64), minlength=len(uses))
-                digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
+                digests = np.array([set_digest(s) for s in sets], np.int64).reshape(-1, 2)
                 maps = np.concatenate([_odd_map(s) for s in sets])
                 bits = pa.ListArray.from_arrays(np.arange(0, len(maps) + 1, _MAP_BITS // 64, dtype=np.int32), pa.array(maps))
                 none = pa.nulls(len(sets), pa.int64())
@@ -109,7 +109,7 @@ def _index(docs: DataFrame, uses: np.ndarray, size: int, percent: int) -> DataFr
                 ids = batch["doc_id"].slice(first, end - first).to_numpy()
                 members, owners, sizes, rests = [], [], [], []
                 for doc_id, own in zip(ids.tolist(), shingle_sets(texts, size)):
-                    if not len(own) or (name := _digest(own)) in known:
+                    if not len(own) or (name := set_digest(own)) in known:
                         continue
                     known.add(name)
                     n = len(own)
@@ -134,7 +134,7 @@ def _index(docs: DataFrame, uses: np.ndarray, size: int, percent: int) -> DataFr
     return docs.mapInArrow(enter, "member long, part int, doc_id long, n int, rest int")
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """`id, text` of the documents named in `ids`. Bits of a fixed number drop most others before texts are shuffled."""
     bucket = F.pmod(F.xxhash64("id"), F.lit(1 << _MEMBER_BITS)).alias("bucket")
     marked = np.zeros(1 << _MEMBER_BITS, bool)
@@ -160,7 +160,7 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(near).select("a", "b").distinct()
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs `a, b` whose texts are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +218,7 @@ def link_similar(docs: DataFrame, percent: int = 90, size: int = 3) -> DataFrame
     def linked_of(pairs: DataFrame, name: str) -> DataFrame:
         possible = stored(_possible(pairs, sets, percent), f"{name}-possible")
         ids = possible.select(F.col("a").alias("id")).union(possible.select("b")).distinct()
-        return stored(_linked(possible, stored(_texts_of(docs, ids), f"{name}-texts"), size, percent), f"{name}-links")
+        return stored(linked_pairs(possible, stored(texts_of(docs, ids), f"{name}-texts"), size, percent), f"{name}-links")
 
     # First step: each set against the anchor of its lists.
     anchor = lists.groupBy("member").agg(F.min(F.struct(F.col("n") - F.col("rest"), "n", "id", "rest")).alias("anchor"), F.count("*").alias("entries"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berth.llm import decontaminate, mixing, ngram_join, quality_classifier, quality_rules, token_counts, token_records, toxicity, url_filter
+from berth.llm import decontaminate, hyperminhash, mixing, ngram_join, quality_classifier, quality_rules, token_alignment, token_counts, token_records, toxicity, url_filter
 from berth.sources.store import shared_folder
 
 URL_RULES = [
@@ -91,3 +91,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     taken = (F.col("mix_size") * F.size("mix_shards")).alias("taken")
     return mix.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"), taken, F.col("mix_shards").alias("shards"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of five words, and the one to keep of each."""
+    return hyperminhash.group_near_copies(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level BPE vocabulary and of the sentencepiece model line up in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), byte_bpe(), pieces)
