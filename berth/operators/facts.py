@@ -150,14 +150,15 @@ def upsert_fact_segments(store, resolved: DataFrame, batch_id: int, observation=
     return {"mode": "replace", "segments": keep + [seg]}, len(touched)
 
 
-def correction_source(classified: DataFrame) -> DataFrame:
-    """Corrected copies: in-batch duplicates that would pass every other rule; the last line per id in arrival order."""
-    dup = classified.filter(F.col("reject_reason") == "duplicate in batch")
-    last = dup.groupBy("n_event_id").agg(F.max("_ord").alias("_last"))
-    picked = dup.join(last, "n_event_id").filter(F.col("_ord") == F.col("_last"))
-    return picked.select(
-        F.col("n_event_id").alias("event_id"), F.col("n_container_no").alias("container_no"),
-        F.col("n_event_type").alias("event_type"), F.col("n_event_ts").alias("event_ts"),
-        F.col("n_port_code").alias("port_code"), F.col("n_booking_ref").alias("booking_ref"),
-        F.col("n_voyage_no").alias("voyage_no"), "source_file", "line_no",
+
+def outdated_versions(before: DataFrame, after: DataFrame, container_dim: DataFrame) -> DataFrame:
+    """Facts that pointed to another container version before than after, with what both versions state of the container."""
+    versions = container_dim.select("container_no", "valid_from", "owner_type", "container_type")
+    old = before.select("event_id", F.col("version_from").alias("stale_from"))
+    moved = after.join(old, "event_id").filter(F.col("stale_from") != F.col("version_from")).drop("container_type")
+    stale = versions.select("container_no", F.col("valid_from").alias("stale_from"), F.col("owner_type").alias("stale_owner_type"), F.col("container_type").alias("stale_container_type"))
+    valid = versions.withColumnRenamed("valid_from", "version_from")
+    return moved.join(stale, ["container_no", "stale_from"]).join(valid, ["container_no", "version_from"]).select(
+        "event_id", "container_no", "event_ts", "stale_from", "version_from", "stale_owner_type", "owner_type",
+        "stale_container_type", "container_type",
     )

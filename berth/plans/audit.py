@@ -193,3 +193,12 @@ def recall(injected: DataFrame, detected: DataFrame) -> DataFrame:
     ).withColumn(
         "recall_pct", F.round(F.col("detected").cast("decimal(20,0)") * 100 / F.col("injected"), 1).cast("decimal(5,1)")
     )
+
+
+def file_outcomes(manifest: DataFrame, staged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """For every loaded file its lines, and how many of them were staged and rejected; empty files have zeros."""
+    def lines(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("source_file").agg(F.count(F.lit(1)).alias(name))
+
+    counted = manifest.join(lines(staged, "rows_staged"), "source_file", "left").join(lines(rejected, "rows_rejected"), "source_file", "left")
+    return counted.select("source_file", "file_date", F.col("row_count").alias("rows_read"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_staged", "rows_rejected")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import cleanse, cycles as cyc, dimensions as dims, facts, quality, rating
-from ..schemas import CHARGE_STORE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+from ..schemas import CHARGE_STORE_COLUMNS, EVENT_FIELDS, FACT_STORE_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 from ..sources import events as ev_src
 from ..sources import tables as src
 from ..sources.store import TableStore
@@ -47,7 +47,7 @@ def _count_obs(name: str) -> Observation:
 
 
 class Warehouse:
-    """A stored warehouse under ``root`` fed from the source tables in ``source``."""
+    """A stored warehouse under ``root`` fed from ``source``: a folder of tables, or of delivered CSV files and extracts."""
 
     def __init__(self, spark: SparkSession, root: str, source: str, snapshots: dict[str, DataFrame] | None = None,
                  landed: DataFrame | None = None):
@@ -98,7 +98,15 @@ class Warehouse:
         return self.store.read(f"stg_{table}")
 
     def landed(self) -> DataFrame:
-        return self._landed if self._landed is not None else src.read_landed_events(self.spark, self.source)
+        """The landed lines: those given, else the source's event table, else its folder of delivered CSV files."""
+        if self._landed is not None:
+            return self._landed
+        if self._reads_csv():
+            return ev_src.read_event_csv(self.spark, self.source)
+        return src.read_landed_events(self.spark, self.source)
+
+    def _reads_csv(self) -> bool:
+        return self._landed is None and not src.exists(self.spark, f"{self.source.rstrip('/')}/{src.EVENT_TABLE}.parquet")
 
     # --- steps -------------------------------------------------------------------
     def load_event_files(self, until=None, from_date=None) -> dict:
@@ -107,18 +115,27 @@ class Warehouse:
         return self._step("load_event_files", lambda: self._load_event_files(until, from_date))
 
     def _load_event_files(self, until=None, from_date=None) -> dict:
-        """New properly named files (earliest delivery per path) into raw, with their manifest rows, in one commit."""
+        """New lines of properly named files (earliest delivery per path) into raw, with their manifest rows, in one commit."""
         eligible = ev_src.eligible_lines(self.landed(), until=until, from_date=from_date)
         known = self.store.read("file_manifest")
-        new = ev_src.new_lines(eligible, known).withColumn("batch_id", F.lit(self.run_id).cast("long"))
+        new, continued = ev_src.new_lines(eligible, known, self.store.read("raw_events"))
+        stamp = F.lit(self.run_id).cast("long").alias("batch_id")
         obs = _count_obs("raw")
-        seg = self.store.write_segment("raw_events", new.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
-        written = self.spark.read.parquet(seg["path"])
-        manifest = ev_src.manifest_rows(written).withColumn("batch_id", F.lit(self.run_id).cast("long"))
+        seg = self.store.write_segment("raw_events", new.select("*", stamp).observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
+        manifest = ev_src.manifest_rows(self.spark.read.parquet(seg["path"])).select("*", stamp)
+        if self._reads_csv():
+            listed = ev_src.list_event_files(self.spark, self.source).withColumn("line_no", F.lit(0))
+            listed = listed.select(*(F.lit(None).cast("string").alias(c) for c in EVENT_FIELDS), *listed.columns)
+            empty = ev_src.eligible_lines(listed, until=until, from_date=from_date).join(manifest, "source_file", "left_anti")
+            if known is not None:
+                empty = empty.join(known, "source_file", "left_anti")
+            manifest = manifest.unionByName(empty.select("source_file", "file_date", "received_at", F.lit(0).cast("long").alias("row_count"), stamp))
+        if continued:
+            manifest = ev_src.merged_manifest(known.unionByName(manifest))
         mseg = self.store.write_segment("file_manifest", manifest, self.run_id)
         self.store.commit({
             "raw_events": {"mode": "append", "segments": [seg]},
-            "file_manifest": {"mode": "append", "segments": [mseg]},
+            "file_manifest": {"mode": "replace" if continued else "append", "segments": [mseg]},
         }, {"raw_mark_candidate": self.run_id})
         n = obs.get["n"]
         return {"read": n, "inserted": n, "rejected": 0}
@@ -136,8 +153,7 @@ class Warehouse:
     def stage_events(self) -> dict:
         """Raw lines past the staging mark, as one batch; accepted and rejected rows commit with the new mark."""
         mark = int(self.store.mark("stg_mark", 0))
-        streamed = set(self.store.mark("streamed", []))
-        raw_segs = [s for s in self.store.segments("raw_events") if s["batch_id"] > mark and s["batch_id"] not in streamed]
+        raw_segs = [s for s in self.store.segments("raw_events") if s["batch_id"] > mark and not s.get("staged")]
         if not raw_segs:
             return {"read": 0, "inserted": 0, "rejected": 0}
         new_mark = max(s["batch_id"] for s in raw_segs)
@@ -188,19 +204,22 @@ class Warehouse:
         self.store.replace("dim_container", cdim, self.run_id)
         return {"read": changes.count(), "inserted": None, "rejected": None}
 
+    def _resolved(self, staged: DataFrame) -> DataFrame:
+        """Fact rows of staged events by the dimensions as they are stored now."""
+        st = self._staged_snapshot
+        return facts.resolve_dimensions(
+            staged.select(*STAGED_COLUMNS), self.store.read("dim_container"), st("ports"), st("shipments"), st("shippers"),
+            st("voyages"), st("vessels"),
+        )
+
     def load_event_fact(self) -> dict:
         """Staged batches past the fact mark, resolved and upserted; appended when no id is already known."""
         mark = int(self.store.mark("fact_mark", 0))
-        segs = [s for s in self.store.segments("staged_events") if s["batch_id"] > mark]
+        segs = [s for s in self.store.segments("staged_events") if s["batch_id"] > mark and not s.get("in_fact")]
         if not segs:
             return {"read": 0, "inserted": 0, "rejected": 0}
         new_mark = max(s["batch_id"] for s in segs)
-        st = self._staged_snapshot
-        staged = self.store.read("staged_events", batches_after=mark).select(*STAGED_COLUMNS)
-        resolved = facts.resolve_dimensions(
-            staged, self.store.read("dim_container"), st("ports"), st("shipments"), st("shippers"), st("voyages"),
-            st("vessels"),
-        )
+        resolved = self._resolved(self.spark.read.parquet(*(s["path"] for s in segs)))
         obs = _count_obs("fact")
         change, rewritten = facts.upsert_fact_segments(self.store, resolved, self.run_id, obs)
         self.store.commit({"event_fact": change}, {"fact_mark": new_mark})
@@ -313,6 +332,27 @@ class Warehouse:
         self._step("calculate_charges", charges_step)
         return self.store.read("dd_charges")
 
+    def rebuild_fact(self, as_of=None, now=None) -> DataFrame:
+        """Resolve all staged events anew, replace the fact whole and reprice; returns the facts whose version was outdated.
+
+        A loaded fact keeps the container version it was given, also when a change of that container arrives later. This
+        job points every fact to the version now valid. Run again without new changes, it changes nothing and returns no row.
+        """
+        self._begin()
+        before = self.store.read("event_fact")
+
+        def rebuild() -> dict:
+            staged = self.store.segments("staged_events")
+            obs = _count_obs("rebuilt")
+            fact = self._resolved(self.spark.read.parquet(*(s["path"] for s in staged))).select(*FACT_STORE_COLUMNS, F.lit(self.run_id).cast("long").alias("batch_id"))
+            seg = self.store.write_segment("event_fact", fact.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
+            self.store.commit({"event_fact": {"mode": "replace", "segments": [seg]}}, {"fact_mark": max(s["batch_id"] for s in staged)})
+            return {"read": obs.get["n"], "inserted": obs.get["n"], "rejected": 0}
+
+        self._step("rebuild_event_fact", rebuild)
+        self.reprice(as_of, now)
+        return facts.outdated_versions(before, self.store.read("event_fact"), self.store.read("dim_container"))
+
     def daily_load(self, until=None, as_of=None, now=None, stop_after: str | None = None, fail_on_error: bool = True):
         """The whole daily job; returns the published charges."""
         self._begin()

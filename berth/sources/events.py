@@ -62,35 +62,71 @@ def eligible_lines(landed: DataFrame, until=None, from_date=None) -> DataFrame:
     return lines.select(*RAW_COLUMNS).distinct()
 
 
-def new_lines(eligible: DataFrame, known_paths: DataFrame | None) -> DataFrame:
-    """Lines of paths not yet recorded in the file manifest."""
-    if known_paths is None:
-        return eligible
-    return eligible.join(known_paths.select("source_file"), "source_file", "left_anti")
+def new_lines(eligible: DataFrame, manifest: DataFrame | None, raw: DataFrame | None, whole: bool = True) -> tuple[DataFrame, bool]:
+    """Lines not loaded before, and whether some continue a delivery that was loaded in part.
+
+    A delivery may land in several pieces and arrives whole; a later delivery of a known path is refused. With ``whole``,
+    ``eligible`` holds everything that has landed so far, so deliveries with no more lines than the manifest counts need no
+    look at ``raw``, the lines loaded before.
+    """
+    if manifest is None:
+        return eligible, False
+    known = manifest.select("source_file", F.col("received_at").alias("_loaded_at"), F.col("row_count").alias("_loaded"))
+    unknown = eligible.join(known, "source_file", "left_anti")
+    same = (eligible["source_file"] == known["source_file"]) & (eligible["received_at"] == known["_loaded_at"])
+    open_ended = eligible.select("source_file", "received_at", "line_no").join(known.select("source_file", "_loaded_at", "_loaded"), same).drop(known["source_file"])
+    counts = open_ended.groupBy("source_file", "received_at", "_loaded").agg(F.count(F.lit(1)).alias("_landed"))
+    partly = (counts.filter("_landed > _loaded") if whole else counts).select("source_file", "received_at")
+    continued = partly.collect()  # a row per delivery that is not complete yet, none on most days
+    if not continued:
+        return unknown, False
+    partly = F.broadcast(eligible.sparkSession.createDataFrame(continued, partly.schema))
+    key = ["source_file", "received_at"]
+    loaded = raw.join(partly, key, "left_semi").select(*key, "line_no")
+    rest = eligible.join(partly, key, "left_semi").join(loaded, [*key, "line_no"], "left_anti")
+    return unknown.unionByName(rest.select(*unknown.columns)), True
+
+
+def merged_manifest(rows: DataFrame) -> DataFrame:
+    """One row per path out of the manifest rows of its pieces."""
+    return rows.groupBy("source_file", "file_date", "received_at").agg(F.sum("row_count").alias("row_count"), F.max("batch_id").alias("batch_id"))
 
 
 def manifest_rows(lines: DataFrame) -> DataFrame:
-    """One row per loaded path with its delivery time and line count."""
+    """One row per path in ``lines`` with its delivery time and line count."""
     return lines.groupBy("source_file", "file_date", "received_at").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def read_event_csv(spark: SparkSession, directory: str, recursive: bool = True) -> DataFrame:
-    """Landed lines from a directory of delivered CSV files (header row, fixed all-text schema).
+# Names that event files can have; other files in a folder are never opened.
+EVENT_FILE_GLOB = "events_[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv"
+
+
+def _within(spark: SparkSession, path: F.Column, directory: str) -> F.Column:
+    """A file's path within ``directory``, whatever scheme and authority Spark puts before it."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(directory).toUri().getPath().rstrip("/") + "/"
+    return F.substring(path, F.locate(root, path) + len(root), F.length(path))
 
-    ``received_at`` is the file's modification time and ``line_no`` the data
-    line's position in its file. Files that are not event files are still read
-    here and dropped by :func:`eligible_lines`, so that a caller can report them.
+
+def read_event_csv(spark: SparkSession, directory: str, line_breaks: bool = True) -> DataFrame:
+    """Landed lines from a directory tree of delivered CSV files (header row, fixed all-text schema).
+
+    ``source_file`` is the path within the directory, ``received_at`` the file's modification time and ``line_no`` the data
+    line's position in its file. Quoted fields may hold commas, doubled quotes and, with ``line_breaks``, line breaks; a
+    file is then read by one task. Without, several tasks share a large file.
     """
+    path = F.col("_metadata.file_path")
     df = (
         spark.read.schema(EVENT_CSV_SCHEMA)
         .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", recursive)
-        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", EVENT_FILE_GLOB)
         .csv(directory)
         .select(
             *EVENT_FIELDS,
-            F.col("_metadata.file_path").alias("source_file"),
+            _within(spark, path, directory).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),
@@ -108,14 +144,14 @@ def read_event_csv(spark: SparkSession, directory: str, recursive: bool = True)
 
 
 def list_event_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Paths and modification times of every CSV file under ``directory``, without reading contents.
+    """``source_file, received_at`` of every event file under ``directory``, without reading contents.
 
-    Used to record empty files in the manifest with a line count of 0.
+    Used to record files without lines in the manifest.
     """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", EVENT_FILE_GLOB)
         .load(directory)
-        .select(F.col("path").alias("source_file"), F.col("modificationTime").alias("received_at"))
+        .select(_within(spark, F.col("path"), directory).alias("source_file"), F.col("modificationTime").alias("received_at"))
     )

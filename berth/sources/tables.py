@@ -31,23 +31,24 @@ def snapshot_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in SNAPSHOT_COLUMNS[table]])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def read_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One master-data snapshot as text, from ``<folder>/<table>.parquet`` or ``<folder>/<table>.csv``."""
+    """One master-data snapshot as text, from ``<folder>/<table>.parquet`` or else ``<folder>/<table>.csv``."""
     if table not in SNAPSHOT_COLUMNS:
         raise ValueError(f"unknown snapshot table {table!r}")
-    path = os.path.join(folder, table)
-    if folder.startswith(("/", "file:")) and os.path.exists(path + ".csv") and not os.path.exists(path + ".parquet"):
-        return (
-            spark.read.schema(snapshot_schema(table)).option("header", True).option("mode", "FAILFAST")
-            .csv(path + ".csv")
-        )
-    return spark.read.parquet(path + ".parquet").select(*SNAPSHOT_COLUMNS[table])
+    path = f"{folder.rstrip('/')}/{table}"
+    if exists(spark, path + ".parquet") or not exists(spark, path + ".csv"):
+        return spark.read.parquet(path + ".parquet").select(*SNAPSHOT_COLUMNS[table])
+    extract = spark.read.schema(snapshot_schema(table)).option("header", True).option("mode", "FAILFAST")
+    return extract.option("escape", '"').option("multiLine", True).csv(path + ".csv")
 
 
 def read_landed_events(spark: SparkSession, folder: str) -> DataFrame:
     """The landed event lines held in ``<folder>/terminal_events.parquet``."""
     return spark.read.parquet(os.path.join(folder, EVENT_TABLE + ".parquet"))
 
-
-def read_all_snapshots(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {t: read_snapshot(spark, folder, t) for t in SNAPSHOT_COLUMNS}
