@@ -18,20 +18,20 @@ def _feed(spark):
     # Made-up lines: two containers over three daily files, with a duplicate, a bad line and a late copy.
     day = {
         "in/events_2026-03-01.csv": [
-            ("EV1", "TSTU0000001", "DISC", "2026-03-01 10:00:00", "P1", "BK1", "V1"),
-            ("EV2", "TSTU0000002", "DISC", "2026-03-01 11:00:00", "P1", "BK2", None),
-            ("EV2", "TSTU0000002", "DISC", "2026-03-01 11:00:00", "P1", "BK2", None),
+            ("EV1", "QNTU5310041", "DISC", "2026-03-01 06:40:00", "P1", "BK1", "V1"),
+            ("EV2", "QNTU5310042", "DISC", "2026-03-01 11:00:00", "P1", "BK2", None),
+            ("EV2", "QNTU5310042", "DISC", "2026-03-01 11:00:00", "P1", "BK2", None),
         ],
         "in/events_2026-03-02.csv": [
-            ("EV3", "TSTU0000001", "GTOT", "2026-03-02 09:00:00", "P1", "BK1", None),
+            ("EV3", "QNTU5310041", "GTOT", "2026-03-02 09:00:00", "P1", "BK1", None),
             ("EV4", "", "GTOT", "2026-03-02 09:00:00", "P1", "BK2", None),
-            ("EV1", "TSTU0000001", "DISC", "2026-03-01 10:00:00", "P1", "BK1", "V1"),
+            ("EV1", "QNTU5310041", "DISC", "2026-03-01 06:40:00", "P1", "BK1", "V1"),
         ],
         "in/events_2026-03-05.csv": [
-            ("EV5", "TSTU0000001", "GTIN", "2026-03-04 09:00:00", "P9", "BK1", None),
-            ("EV6", "TSTU0000002", "GTIN", "2026-03-05 09:00:00", "P1", "BK2", None),
+            ("EV5", "QNTU5310041", "GTIN", "2026-03-04 09:00:00", "P9", "BK1", None),
+            ("EV6", "QNTU5310042", "GTIN", "2026-03-05 09:00:00", "P1", "BK2", None),
         ],
-        "in/events_2026-03-05.csv.tmp": [("EV7", "TSTU0000002", "GTOT", "2026-03-05 09:00:00", "P1", "BK2", None)],
+        "in/events_2026-03-05.csv.tmp": [("EV7", "QNTU5310042", "GTOT", "2026-03-05 09:00:00", "P1", "BK2", None)],
     }
     return landed(spark, day)
 
@@ -44,10 +44,10 @@ def source(spark, tmp_path_factory):
         "ports": [("p1", "Port One", "aa")],
         "shippers": [("C1", "Shipper One", "Retail")],
         "vessels": [("VS1", "MV One", "1234567")],
-        "containers": [("TSTU0000001", "20DC", "OWN", "2025-01-01"), ("TSTU0000002", "40HC", "OWN", "2025-01-01")],
+        "containers": [("QNTU5310041", "40DC", "LEASED", "2024-11-20"), ("QNTU5310042", "40RF", "OWN", "2025-02-03")],
         "container_changes": [],
         "voyages": [("V1", "VS1", "P0", "P1", "2026-02-20 10:00:00", "2026-03-01 08:00:00")],
-        "shipments": [("BK1", "C1", "TSTU0000001", "V1", "P0", "P1")],
+        "shipments": [("BK1", "C1", "QNTU5310041", "V1", "P0", "P1")],
         "tariff_tiers": TARIFF,
     }
     for t, rows in tables.items():
@@ -117,18 +117,18 @@ def open_source(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("open_source"))
     landed(spark, {
         "in/events_2026-03-05.csv": [
-            ("EV1", "TSTU0000001", "DISC", "2026-03-01 10:00:00", "P1", "BK1", None),
-            ("EV2", "TSTU0000001", "GTOT", "2026-03-02 09:00:00", "P1", "BK1", None),
-            ("EV3", "TSTU0000001", "GTIN", "2026-03-04 09:00:00", "P1", "BK1", None),
-            ("EV4", "TSTU0000002", "DISC", "2026-03-05 11:00:00", "P1", "BK2", None),
+            ("EV1", "QNTU5310041", "DISC", "2026-03-01 06:40:00", "P1", "BK1", None),
+            ("EV2", "QNTU5310041", "GTOT", "2026-03-02 09:00:00", "P1", "BK1", None),
+            ("EV3", "QNTU5310041", "GTIN", "2026-03-04 09:00:00", "P1", "BK1", None),
+            ("EV4", "QNTU5310042", "DISC", "2026-03-05 11:00:00", "P1", "BK2", None),
         ],
     }).write.parquet(f"{folder}/terminal_events.parquet")
     tables = {
         "ports": [("P1", "Port One", "AA")], "shippers": [("C1", "Shipper One", "Retail")],
         "vessels": [("VS1", "MV One", "1234567")],
-        "containers": [("TSTU0000001", "20DC", "OWN", "2025-01-01"), ("TSTU0000002", "40HC", "OWN", "2025-01-01")],
+        "containers": [("QNTU5310041", "40DC", "LEASED", "2024-11-20"), ("QNTU5310042", "40RF", "OWN", "2025-02-03")],
         "container_changes": [], "voyages": [("V1", "VS1", "P0", "P1", "2026-02-20 10:00:00", "2026-03-01 08:00:00")],
-        "shipments": [("BK1", "C1", "TSTU0000001", "V1", "P0", "P1")],
+        "shipments": [("BK1", "C1", "QNTU5310041", "V1", "P0", "P1")],
         "tariff_tiers": TARIFF,
     }
     for t, rows in tables.items():
@@ -143,12 +143,12 @@ def test_reprice_at_early_date_keeps_rows_without_gate(spark, open_source):
     wh._begin()
     early = _dt.date(2026, 3, 1)
     rows = {(r["container_no"], r["charge_type"]): r for r in wh.reprice_at(early).collect()}
-    assert set(rows) == {("TSTU0000001", "DEMURRAGE"), ("TSTU0000001", "DETENTION"), ("TSTU0000002", "DEMURRAGE")}
+    assert set(rows) == {("QNTU5310041", "DEMURRAGE"), ("QNTU5310041", "DETENTION"), ("QNTU5310042", "DEMURRAGE")}
     # Closed clocks keep their real end even when it falls after the date.
-    det = rows[("TSTU0000001", "DETENTION")]
+    det = rows[("QNTU5310041", "DETENTION")]
     assert det["charge_days"] == 3 and not det["is_open"]
     # The open clock starts after the date: days 03-01 - 03-05 + 1 = -3, kept and charged nothing.
-    late = rows[("TSTU0000002", "DEMURRAGE")]
+    late = rows[("QNTU5310042", "DEMURRAGE")]
     assert late["is_open"] and late["charge_days"] == -3 and late["charge_usd"] == 0
     assert all(r["as_of_date"] == early for r in rows.values())
     log = wh.table("run_log").filter(F.col("run_id") == wh.run_id).select("step_name", "status").collect()
@@ -176,10 +176,10 @@ def test_every_public_run_takes_a_new_id_and_strands_no_line(spark, source, tmp_
     wh = Warehouse(spark, root, folder)
     wh.daily_load()
     first = wh.run_id
-    _add_file(spark, folder, "06", ("EV8", "TSTU0000001", "LOAD", "2026-03-06 09:00:00", "P1", "BK9", None))
+    _add_file(spark, folder, "06", ("EV8", "QNTU5310041", "LOAD", "2026-03-06 09:00:00", "P1", "BK9", None))
     wh.daily_load()
     assert wh.run_id > first
-    _add_file(spark, folder, "07", ("EV9", "TSTU0000002", "LOAD", "2026-03-07 09:00:00", "P1", "BK9", None))
+    _add_file(spark, folder, "07", ("EV9", "QNTU5310042", "LOAD", "2026-03-07 09:00:00", "P1", "BK9", None))
     Warehouse(spark, root, folder).load_event_files()
     Warehouse(spark, root, folder).run_transform()
     wh = Warehouse(spark, root, folder)
@@ -199,7 +199,7 @@ def test_reports_read_the_stored_warehouse(spark, source, tmp_path):
     ]
     expected = [sorted(map(repr, report(spark, folder).collect())) for report in reports]
     # A file that has landed but is not loaded is not seen.
-    _add_file(spark, folder, "06", ("EV8", "TSTU0000001", "LOAD", "2026-03-06 09:00:00", "P1", "BK9", None))
+    _add_file(spark, folder, "06", ("EV8", "QNTU5310041", "LOAD", "2026-03-06 09:00:00", "P1", "BK9", None))
     assert [sorted(map(repr, report(spark, wh).collect())) for report in reports] == expected
     total = sum(r.charge_usd for r in charges.collect())
     first = {r.report: (r.row_count, r.total_usd) for r in jobs.refresh_reports(wh).collect()}

@@ -28,37 +28,37 @@ def test_one_change_two_abutting_versions(spark):
 
 
 def test_round_trip_noop_and_backdated(spark):
-    dim = _dim(spark, [("TSTU9000002", "20DC", "OWN", "2025-06-01")], [
-        ("TSTU9000002", "20DC", "LEASED", "2026-01-01"), ("TSTU9000002", "20DC", "LEASED", "2026-02-01"),
-        ("TSTU9000002", "20DC", "OWN", "2026-03-01"), ("TSTU9000002", "40HC", "OWN", "2025-01-01"),
-        ("TSTU9000002", "20DC", "OWN", "2025-06-01"), ("NOPE0000000", "20DC", "LEASED", "2026-01-01"),
+    dim = _dim(spark, [("QNTU8642092", "20DC", "OWN", "2025-06-01")], [
+        ("QNTU8642092", "20DC", "LEASED", "2026-01-01"), ("QNTU8642092", "20DC", "LEASED", "2026-02-01"),
+        ("QNTU8642092", "20DC", "OWN", "2026-03-01"), ("QNTU8642092", "40HC", "OWN", "2025-01-01"),
+        ("QNTU8642092", "20DC", "OWN", "2025-06-01"), ("NOPE0000000", "20DC", "LEASED", "2026-01-01"),
     ])
-    assert [v[:3] for v in _versions(dim, "TSTU9000002")] == [
+    assert [v[:3] for v in _versions(dim, "QNTU8642092")] == [
         ("OWN", "20DC", D(2025, 6, 1)), ("LEASED", "20DC", D(2026, 1, 1)), ("OWN", "20DC", D(2026, 3, 1))]
     assert dim.filter(F.col("container_no") == "NOPE0000000").count() == 0
     assert dim.filter(F.col("container_sk") == -1).count() == 1
 
 
 def test_rerun_applies_only_later_changes(spark):
-    first = _dim(spark, [("TSTU9000003", "20DC", "OWN", "2025-01-01")], [("TSTU9000003", "20DC", "LEASED", "2026-02-01")])
-    again = _dim(spark, [("TSTU9000003", "40HC", "OWN", "2025-01-01"), ("TSTU9000004", "20DC", "OWN", "2025-01-01")],
-                 [("TSTU9000003", "20DC", "LEASED", "2026-02-01"), ("TSTU9000003", "20DC", "OWN", "2026-04-01")],
+    first = _dim(spark, [("QNTU8642093", "20DC", "OWN", "2025-01-01")], [("QNTU8642093", "20DC", "LEASED", "2026-02-01")])
+    again = _dim(spark, [("QNTU8642093", "40HC", "OWN", "2025-01-01"), ("QNTU8642094", "20DC", "OWN", "2025-01-01")],
+                 [("QNTU8642093", "20DC", "LEASED", "2026-02-01"), ("QNTU8642093", "20DC", "OWN", "2026-04-01")],
                  prior=first)
-    assert [v[:3] for v in _versions(again, "TSTU9000003")] == [
+    assert [v[:3] for v in _versions(again, "QNTU8642093")] == [
         ("OWN", "20DC", D(2025, 1, 1)), ("LEASED", "20DC", D(2026, 2, 1)), ("OWN", "20DC", D(2026, 4, 1))]
-    assert len(_versions(again, "TSTU9000004")) == 1
+    assert len(_versions(again, "QNTU8642094")) == 1
     keys = {r["container_sk"] for r in again.collect()}
     assert len(keys) == again.count()
 
 
 def test_point_in_time_switches_at_midnight(spark):
-    dim = _dim(spark, [("TSTU9000001", "20DC", "OWN", "2025-01-01")], [("TSTU9000001", "20DC", "LEASED", "2026-02-01")])
+    dim = _dim(spark, [("BRTU6300296", "40RF", "LEASED", "2025-07-12")], [("BRTU6300296", "40RF", "OWN", "2026-05-23")])
     ev = spark.createDataFrame([
-        ("E1", "TSTU9000001", _dt.datetime(2026, 2, 1, 0, 0, 0)), ("E2", "TSTU9000001", _dt.datetime(2026, 1, 31, 23, 59, 59)),
-        ("E3", "TSTU9000001", _dt.datetime(2024, 12, 31, 12, 0, 0)), ("E4", "OTHER", _dt.datetime(2026, 1, 1)),
+        ("E1", "BRTU6300296", _dt.datetime(2026, 5, 23, 0, 0, 0)), ("E2", "BRTU6300296", _dt.datetime(2026, 5, 22, 23, 59, 59)),
+        ("E3", "BRTU6300296", _dt.datetime(2024, 12, 31, 12, 0, 0)), ("E4", "OTHER", _dt.datetime(2026, 1, 1)),
     ], "event_id string, container_no string, event_ts timestamp_ntz")
     got = {r["event_id"]: r["version_from"] for r in facts.point_in_time_join(ev, dim).collect()}
-    assert got == {"E1": D(2026, 2, 1), "E2": D(2025, 1, 1), "E3": None, "E4": None}
+    assert got == {"E1": D(2026, 5, 23), "E2": D(2025, 7, 12), "E3": None, "E4": None}
 
 
 def test_scd1_upsert_keeps_unchanged_time(spark):
@@ -84,18 +84,18 @@ def test_calendar_widens_to_events(spark):
 
 
 def test_cycle_attributes_from_earliest_disc(spark):
-    dim = _dim(spark, [("TSTU9000001", "20DC", "OWN", "2025-01-01")], [("TSTU9000001", "40HC", "LEASED", "2026-02-01")])
+    dim = _dim(spark, [("BRTU6300296", "40DC", "OWN", "2025-03-09")], [("BRTU6300296", "45HC", "OWN", "2026-04-02")])
     rows = [
-        ("E1", "TSTU9000001", D(2025, 1, 1), "P1", "C1", "DISC", _dt.datetime(2026, 1, 30, 8, 0), "B1"),
-        ("E2", "TSTU9000001", D(2026, 2, 1), "P2", "C2", "DISC", _dt.datetime(2026, 2, 3, 8, 0), "B1"),
-        ("E3", "TSTU9000001", D(2026, 2, 1), "P2", "C2", "GTOT", _dt.datetime(2026, 2, 4, 8, 0), "B1"),
-        ("E4", "TSTU9000001", D(2026, 2, 1), "P2", "C2", "GTIN", _dt.datetime(2026, 2, 5, 8, 0), None),
-        ("E5", "UNKNOWN", None, "P2", "C2", "DISC", _dt.datetime(2026, 2, 5, 8, 0), "B9"),
+        ("E1", "BRTU6300296", D(2025, 3, 9), "P1", "C1", "DISC", _dt.datetime(2026, 3, 31, 8, 0), "B1"),
+        ("E2", "BRTU6300296", D(2026, 4, 2), "P2", "C2", "DISC", _dt.datetime(2026, 4, 4, 8, 0), "B1"),
+        ("E3", "BRTU6300296", D(2026, 4, 2), "P2", "C2", "GTOT", _dt.datetime(2026, 4, 6, 8, 0), "B1"),
+        ("E4", "BRTU6300296", D(2026, 4, 2), "P2", "C2", "GTIN", _dt.datetime(2026, 4, 9, 8, 0), None),
+        ("E5", "UNKNOWN", None, "P2", "C2", "DISC", _dt.datetime(2026, 4, 9, 8, 0), "B9"),
     ]
     fact = spark.createDataFrame(rows, "event_id string, container_no string, version_from date, port_code string, "
                                        "customer_id string, event_type string, event_ts timestamp_ntz, booking_ref string")
     got = {r["booking_ref"]: r for r in cyc.event_cycles(fact, dim).collect()}
     assert set(got) == {"B1", None}
     b1 = got["B1"]
-    assert (b1["container_type"], b1["customer_id"], b1["port_code"], b1["cycle_no"]) == ("20DC", "C1", "P1", 1)
+    assert (b1["container_type"], b1["customer_id"], b1["port_code"], b1["cycle_no"]) == ("40DC", "C1", "P1", 1)
     assert got[None]["exclude_reason"] == "no DISC event" and got[None]["cycle_no"] is None

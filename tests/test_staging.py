@@ -23,16 +23,16 @@ def _classify(spark, files, loaded=None, per_file=False):
 def test_reject_reasons_in_order(spark):
     # Made-up lines, each breaking one rule (or two, where the first must win).
     lines = [
-        (" ev1 ", "tstu0000001", "disc", GOOD, " p1 ", "b", None),
-        ("EV1", "TSTU0000001", "DISC", GOOD, "P1", "B", None),
+        (" ev1 ", "qntu5310041", "disc", GOOD, " p1 ", "b", None),
+        ("EV1", "QNTU5310041", "DISC", GOOD, "P1", "B", None),
         ("EV2", "   ", "DISC", "bad", "P1", "B", None),
-        ("EV3", "TSTU0000001", "DISC", "2026-02-30 10:00:00", "P1", "B", None),
-        ("EV4", "TSTU0000001", None, GOOD, "P1", "B", None),
-        ("EV5", "TSTU0000001", "XRAY", GOOD, "P1", "B", None),
-        (None, "TSTU0000001", "DISC", GOOD, "P1", "B", None),
-        ("EV6", "TSTU0000001", "GTOT", "2026-03-04T10:15:00", "P1", "B", None),
-        ("EV6", "TSTU0000001", "GTOT", GOOD, "P1", "B", None),
-        ("EV7", "TSTU0000001", "LOAD", GOOD, "P1", "B", None),
+        ("EV3", "QNTU5310041", "DISC", "2026-02-30 10:00:00", "P1", "B", None),
+        ("EV4", "QNTU5310041", None, GOOD, "P1", "B", None),
+        ("EV5", "QNTU5310041", "XRAY", GOOD, "P1", "B", None),
+        (None, "QNTU5310041", "DISC", GOOD, "P1", "B", None),
+        ("EV6", "QNTU5310041", "GTOT", "2026-03-04T10:15:00", "P1", "B", None),
+        ("EV6", "QNTU5310041", "GTOT", GOOD, "P1", "B", None),
+        ("EV7", "QNTU5310041", "LOAD", GOOD, "P1", "B", None),
     ]
     got = _classify(spark, {"in/events_2026-03-04.csv": lines}, loaded=["EV7"])
     f = "in/events_2026-03-04.csv"
@@ -49,7 +49,7 @@ def test_reject_reasons_in_order(spark):
 
 
 def test_arrival_order_is_file_date_then_path(spark):
-    a = ("EV1", "TSTU0000001", "DISC", GOOD, "P1", "B", None)
+    a = ("EV1", "QNTU5310041", "DISC", GOOD, "P1", "B", None)
     got = _classify(spark, {"z/events_2026-03-05.csv": [a], "y/events_2026-03-04.csv": [a], "x/events_2026-03-05.csv": [a]})
     assert got[("y/events_2026-03-04.csv", 1)] is None
     assert got[("x/events_2026-03-05.csv", 1)] == "duplicate in batch"
@@ -57,8 +57,8 @@ def test_arrival_order_is_file_date_then_path(spark):
 
 
 def test_file_batches_equal_sequential_loads(spark):
-    bad = ("EV1", "TSTU0000001", "DISC", "nope", "P1", "B", None)
-    good = ("EV1", "TSTU0000001", "DISC", GOOD, "P1", "B", None)
+    bad = ("EV1", "QNTU5310041", "DISC", "nope", "P1", "B", None)
+    good = ("EV1", "QNTU5310041", "DISC", GOOD, "P1", "B", None)
     files = {"in/events_2026-03-04.csv": [bad, good], "in/events_2026-03-05.csv": [good, good],
              "in/events_2026-03-06.csv": [good]}
     got = _classify(spark, files, per_file=True)
@@ -70,7 +70,7 @@ def test_file_batches_equal_sequential_loads(spark):
 
 
 def test_file_rules(spark):
-    line = ("EV1", "TSTU0000001", "DISC", GOOD, "P1", "B", None)
+    line = ("EV1", "QNTU5310041", "DISC", GOOD, "P1", "B", None)
     df = landed(spark, {
         "in/events_2026-03-04.csv": [line], "in/events_2026-03-04.csv.tmp": [line], "in/events_20260304.csv": [line],
         "in/Events_2026-03-04 (1).csv": [line], "in/events_2026-02-30.csv": [line],
@@ -89,10 +89,10 @@ def test_only_earliest_delivery_counts(spark):
 
 def test_accepted_values_are_normalised(spark):
     raw = eligible_lines(landed(spark, {"in/events_2026-03-04.csv": [
-        (" ev1 ", " tstu0000001 ", " gtot ", f" {GOOD} ", "", " bk1 ", "  ")]}))
+        (" ev1 ", " qntu5310041 ", " gtot ", f" {GOOD} ", "", " bk1 ", "  ")]}))
     row = cleanse.stage_events(raw).first()
     assert row["event_id"] == "EV1" and row["event_type"] == "GTOT"
-    assert row["container_no"] == "TSTU0000001 "
+    assert row["container_no"] == "QNTU5310041 "
     assert row["port_code"] is None and row["voyage_no"] is None and row["booking_ref"] == "BK1"
     assert str(row["event_ts"]) == "2026-03-04 10:15:00"
 
@@ -131,7 +131,7 @@ def test_csv_line_numbers_across_splits(spark, tmp_path):
     folder.mkdir()
     for day, n in (("2026-03-01", 1500), ("2026-03-02", 7)):
         lines = ["event_id,container_no,event_type,event_ts,port_code,booking_ref,voyage_no"]
-        lines += [f"E{day}-{i},TSTU0000001,DISC,{day} 10:00:00,P1,BK{i},V1" for i in range(1, n + 1)]
+        lines += [f"E{day}-{i},QNTU5310041,DISC,{day} 10:00:00,P1,BK{i},V1" for i in range(1, n + 1)]
         (folder / f"events_{day}.csv").write_text("\n".join(lines) + "\n")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")

@@ -16,7 +16,7 @@ SCHEMA = ("event_id string, container_no string, version_from date, port_code st
 def _rows(spark, items):
     # Made-up fact rows: (event_id, port_code, day of March 2026).
     return spark.createDataFrame(
-        [(e, "TSTU0000001", _dt.date(2026, 1, 1), p, "C1", "UNKNOWN", 20260300 + d, "DISC",
+        [(e, "QNTU5310041", _dt.date(2026, 1, 1), p, "C1", "UNKNOWN", 20260300 + d, "DISC",
           _dt.datetime(2026, 3, d, 10), "BK1", None, "20DC") for e, p, d in items], SCHEMA)
 
 
