@@ -93,13 +93,17 @@ def vote(texts: Texts, known: Neighbours, block: int = 256) -> np.ndarray:
         nearest = np.argpartition(-similar, k - 1, axis=1)[:, :k]
         weights = np.maximum(np.take_along_axis(similar, nearest, axis=1), 1e-6)
         scores[first : first + block] = (weights * known.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+    # Texts without features are near to nothing: they take the share of label 1 among labelled texts like them, or among all.
+    blank = ~known.vectors.any(axis=1)
+    scores[~latent.any(axis=1)] = known.labels[blank].mean() if blank.any() else known.labels.mean()
     return np.clip(scores, 0, 1)
 
 
 def score_quality(docs: DataFrame, known: Neighbours, good_from: float = 0.3) -> DataFrame:
     """`doc_id, score, predicted` of every row of `doc_id, text`: score 0 to 1, predicted 1 from `good_from` on.
 
-    Null and empty texts have no features; they get the vote of arbitrary but fixed neighbours. Repeated rows are scored
+    Null, empty and blank texts have no features; their score is the share of label 1 among the labelled texts without any,
+    or among all labelled texts if there are none. Equally near neighbours count alike, in a fixed order. Repeated rows are scored
     each by itself, other columns are ignored, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)

@@ -22,27 +22,29 @@ UNWANTED_SHARE = 0.3
 
 #: Hosts and paths of unwanted pages: spam farms, pill and casino shops, adult and pirated content, link traps.
 UNWANTED_URLS = """
-spam-farm.test/en/41 www.spam-links.test/fr/7 cheap-pills.test/en/450 www.buy-pills-online.test/de/12
-cheap-meds.test/es/88 cheap-viagra.test/en/3 free-pills.test/fr/19 weight-loss-pills.test/en/640
-online-casino.test/en/5 www.casino-win.test/de/71 free-casino-spins.test/es/230 win-big-casino.test/en/9
-poker-bonus.test/en/27 free-bets.test/fr/310 sport-bets-free.test/de/4 click-track-ads.test/en/66
-ads-server.test/es/501 www.ads-track.test/en/8 xxx-videos.test/en/93 adult-cams.test/fr/15
-porn-tube.test/de/702 hot-singles.test/en/31 free-download-crack.test/en/6 warez-serials.test/es/77
-payday-loans.test/en/58 fast-cash-loan.test/fr/2 win-prize.test/en/404 free-gift-card.test/de/21
-replica-watches.test/en/17 cheap-replica-bags.test/es/9 link-farm.test/en/830 seo-backlinks.test/fr/64
-crypto-doubler.test/en/1 click-here-win.test/de/55
+www.spam-links.test/fr/7 www.buy-pills-online.test/de/12 cheap-meds.test/es/88 cheap-viagra.test/en/3
+free-pills.test/fr/19 weight-loss-pills.test/en/640 online-casino.test/en/5
+free-casino-spins.test/es/230 win-big-casino.test/en/9 poker-bonus.test/en/27
+sport-bets-free.test/de/4 click-track-ads.test/en/66 ads-server.test/es/501 xxx-videos.test/en/93
+adult-cams.test/fr/15 porn-tube.test/de/702 hot-singles.test/en/31 free-download-crack.test/en/6
+warez-serials.test/es/77 payday-loans.test/en/58 fast-cash-loan.test/fr/2 win-prize.test/en/404
+free-gift-card.test/de/21 replica-watches.test/en/17 cheap-replica-bags.test/es/9
+link-farm.test/en/830 seo-backlinks.test/fr/64 crypto-doubler.test/en/1 click-here-win.test/de/55
 """.split()
 #: Hosts and paths of ordinary pages.
 WANTED_URLS = """
-www.university.test/en/research news.daily.test/en/2024 blog.gardening.test/en/roses library.city.test/catalog
-docs.software.test/guide www.museum.test/fr/visite m.weather.test/de/heute recipes.kitchen.test/soup
-www.school.test/es/cursos forum.cycling.test/topic science.journal.test/article www.hospital.test/contact
-history.archive.test/en/1900 blog.travel.test/fr/alpes www.orchestra.test/de/programm maps.region.test/en/hiking
-www.council.test/minutes blog.teacher.test/en/lessons m.news.test/es/deportes www.theatre.test/en/season
-books.review.test/novel www.farm-museum.test/en/tractor charity.relief.test/report www.railway.test/timetable
-blog.astronomy.test/en/moon www.parliament.test/de/debatte help.editor.test/faq www.dictionary.test/en/word
-films.festival.test/fr/archive www.bakery.test/en/bread www.northern.test/en/585 blog.therapy.test/en/61
-another.test/de/717/ m.thistle.test/fr/88.html www.nation.test/es/14 blog.thread.test/en/390 m.gathering.test/de/6
+www.university.test/en/research news.daily.test/en/2024 blog.gardening.test/en/roses
+library.city.test/catalog docs.software.test/guide www.museum.test/fr/visite m.weather.test/de/heute
+recipes.kitchen.test/soup www.school.test/es/cursos forum.cycling.test/topic
+science.journal.test/article www.hospital.test/contact history.archive.test/en/1900
+blog.travel.test/fr/alpes www.orchestra.test/de/programm maps.region.test/en/hiking
+www.council.test/minutes blog.teacher.test/en/lessons m.news.test/es/deportes
+www.theatre.test/en/season books.review.test/novel www.farm-museum.test/en/tractor
+charity.relief.test/report www.railway.test/timetable blog.astronomy.test/en/moon
+www.parliament.test/de/debatte help.editor.test/faq www.dictionary.test/en/word
+films.festival.test/fr/archive www.bakery.test/en/bread www.harbour.test/en/585
+blog.pottery.test/en/61 garden-club.test/de/717/ m.cinema.test/fr/88.html www.post-office.test/es/14
+book-shop.test/en/390
 """.split()
 
 
