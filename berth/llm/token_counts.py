@@ -19,6 +19,8 @@ from berth.llm.pretokens import load_tokenizer, piece_texts, pieces, special_row
 from berth.llm.words import text_blocks
 from berth.sources.store import shared_folder
 
+#: Distinct pieces that a task sums up before it hands them on.
+_PIECES_HELD = 100_000
 #: Pieces encoded at once.
 _ENCODED_AT_ONCE = 2_000
 #: Pieces whose counts every task holds (12 bytes each).
@@ -30,15 +32,32 @@ def _distinct_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, specials = load_tokenizer(tokenizer_path)
+        # Sums over many blocks of text: most pieces come again, and every row saved here is one less to sort.
+        uses_of: dict[int, int] = {}
+        text_of: list[str] = []
+
+        def taken() -> pa.RecordBatch:
+            columns = [pa.array(list(uses_of), pa.int64()), pa.array(text_of, pa.string()), pa.array(list(uses_of.values()), pa.int64())]
+            uses_of.clear()
+            text_of.clear()
+            return pa.RecordBatch.from_arrays(columns, ["hash", "piece", "uses"])
+
         for batch in batches:
             whole = special_rows(batch["text"], specials)
             for first, end, texts in text_blocks(batch["text"]):
                 words = pieces(texts, whole[first:end])
-                hashes, at, uses = np.unique(words.hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(piece_texts(texts, words, at), pa.string()), pa.array(uses)],
-                    ["hash", "piece", "uses"],
-                )
+                hashes, at, uses = np.unique(words.hashes.view(np.int64), return_index=True, return_counts=True)
+                new = []
+                for h, place, n in zip(hashes.tolist(), at.tolist(), uses.tolist()):
+                    if h in uses_of:
+                        uses_of[h] += n
+                    else:
+                        uses_of[h] = n
+                        new.append(place)
+                text_of += piece_texts(texts, words, np.array(new, np.int64))
+                if len(uses_of) >= _PIECES_HELD:
+                    yield taken()
+        yield taken()
 
     found = docs.select("text").mapInArrow(cut, "hash long, piece string, uses long")
     return found.groupBy("hash").agg(F.first("piece").alias("piece"), F.sum("uses").alias("uses"))
