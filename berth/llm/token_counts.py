@@ -8,6 +8,7 @@ texts; all rarer pieces are counted per document and joined to the full table of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,45 +20,29 @@ from berth.llm.pretokens import load_tokenizer, piece_texts, pieces, special_row
 from berth.llm.words import text_blocks
 from berth.sources.store import shared_folder
 
-#: Distinct pieces that a task sums up before it hands them on.
-_PIECES_HELD = 100_000
 #: Pieces encoded at once.
 _ENCODED_AT_ONCE = 2_000
 #: Pieces whose counts every task holds (12 bytes each).
 FREQUENT_PIECES = 200_000
 
 
-def _distinct_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """`hash, piece, uses` of the corpus, each piece once."""
+#: Opening a tokenizer takes as much memory as a whole block of text, so a worker does it once.
+_shared_tokenizer = cache(load_tokenizer)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, specials = load_tokenizer(tokenizer_path)
-        # Sums over many blocks of text: most pieces come again, and every row saved here is one less to sort.
-        uses_of: dict[int, int] = {}
-        text_of: list[str] = []
 
-        def taken() -> pa.RecordBatch:
-            columns = [pa.array(list(uses_of), pa.int64()), pa.array(text_of, pa.string()), pa.array(list(uses_of.values()), pa.int64())]
-            uses_of.clear()
-            text_of.clear()
-            return pa.RecordBatch.from_arrays(columns, ["hash", "piece", "uses"])
+def _distinct_pieces(docs: DataFrame, specials: list[str]) -> DataFrame:
+    """`hash, piece, uses` of the corpus, each piece once; texts with a special string are one piece."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole = special_rows(batch["text"], specials)
             for first, end, texts in text_blocks(batch["text"]):
                 words = pieces(texts, whole[first:end])
-                hashes, at, uses = np.unique(words.hashes.view(np.int64), return_index=True, return_counts=True)
-                new = []
-                for h, place, n in zip(hashes.tolist(), at.tolist(), uses.tolist()):
-                    if h in uses_of:
-                        uses_of[h] += n
-                    else:
-                        uses_of[h] = n
-                        new.append(place)
-                text_of += piece_texts(texts, words, np.array(new, np.int64))
-                if len(uses_of) >= _PIECES_HELD:
-                    yield taken()
-        yield taken()
+                hashes, at, uses = np.unique(words.hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(piece_texts(texts, words, at), pa.string()), pa.array(uses)],
+                    ["hash", "piece", "uses"],
+                )
 
     found = docs.select("text").mapInArrow(cut, "hash long, piece string, uses long")
     return found.groupBy("hash").agg(F.first("piece").alias("piece"), F.sum("uses").alias("uses"))
@@ -67,7 +52,7 @@ def count_piece_tokens(distinct: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode every distinct piece once: `hash, uses, tokens`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = load_tokenizer(tokenizer_path)
+        tokenizer, _ = _shared_tokenizer(tokenizer_path)
         for batch in batches:
             for first in range(0, len(batch), _ENCODED_AT_ONCE):
                 part = batch.slice(first, _ENCODED_AT_ONCE)
@@ -86,15 +71,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, freque
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    _, specials = load_tokenizer(tokenizer_path)
     folder = shared_folder(spark, "pieces")
-    count_piece_tokens(_distinct_pieces(docs, tokenizer_path), tokenizer_path).write.parquet(folder)
+    count_piece_tokens(_distinct_pieces(docs, specials), tokenizer_path).write.parquet(folder)
     counts = spark.read.parquet(folder)
     frequent = counts.orderBy(F.desc("uses"), "hash").limit(frequent_pieces).select("hash", "tokens").toArrow()
     order = np.argsort(frequent["hash"].to_numpy())
     table = spark.sparkContext.broadcast((frequent["hash"].to_numpy()[order], frequent["tokens"].to_numpy()[order]))
 
     def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, specials = load_tokenizer(tokenizer_path)
         keys, tokens = table.value
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
