@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from berth.llm.pretokens import load_tokenizer, piece_texts, pieces, special_rows
 from berth.llm.words import text_blocks
@@ -26,8 +27,10 @@ _ENCODED_AT_ONCE = 2_000
 FREQUENT_PIECES = 200_000
 
 
-#: Opening a tokenizer takes as much memory as a whole block of text, so a worker does it once.
-_shared_tokenizer = cache(load_tokenizer)
+@cache
+def _shared_tokenizer(path: str) -> Tokenizer:
+    """A worker's one tokenizer: opening it takes more memory than a block of text."""
+    return load_tokenizer(path)[0]
 
 
 def _distinct_pieces(docs: DataFrame, specials: list[str]) -> DataFrame:
@@ -52,7 +55,7 @@ def count_piece_tokens(distinct: DataFrame, tokenizer_path: str) -> DataFrame:
     """Encode every distinct piece once: `hash, uses, tokens`."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = _shared_tokenizer(tokenizer_path)
+        tokenizer = _shared_tokenizer(tokenizer_path)
         for batch in batches:
             for first in range(0, len(batch), _ENCODED_AT_ONCE):
                 part = batch.slice(first, _ENCODED_AT_ONCE)
