@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -61,7 +62,7 @@ def _refined(coarse: np.ndarray, cut: np.ndarray, lengths: np.ndarray) -> np.nda
 
 
 class Aligner:
-    """Both tokenizers, opened once for a task."""
+    """Both tokenizers and the bytes of their tokens."""
 
     def __init__(self, path_a: str, path_b: str):
         self._a, _ = load_tokenizer(path_a)
@@ -154,6 +155,12 @@ def spaced_blocks(column: pa.Array) -> Iterator[tuple[int, int, Texts, Words]]:
         yield first, end, texts, Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets), starts, ends)
 
 
+@cache
+def _shared_aligner(path_a: str, path_b: str) -> Aligner:
+    """A worker's one aligner, as opening tokenizers takes time and memory."""
+    return Aligner(path_a, path_b)
+
+
 def _members(sizes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """The places of the named groups' members in a list that holds groups of these sizes one after the other."""
     each = sizes[groups]
@@ -165,7 +172,7 @@ def _aligned(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     names = ["doc_id", "row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links", "uses"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(path_a, path_b)
+        aligner = _shared_aligner(path_a, path_b)
         for batch in batches:
             for first, end, texts, words in spaced_blocks(batch["text"]):
                 _, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
