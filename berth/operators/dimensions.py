@@ -2,8 +2,8 @@
 
 Surrogate keys are 64-bit hashes of the natural key (and, for versions, the
 start date), so they are the same in every run without a shared counter. The
-unknown member has key -1. Hash collisions are reported by
-:func:`constraint_violations` rather than prevented.
+unknown member has key -1. Two members whose hashes collide are found by
+:func:`shared_surrogate_keys`, and no fact is loaded while there are any.
 """
 
 from __future__ import annotations
@@ -219,6 +219,34 @@ def container_dimension(dim: DataFrame | None, containers: DataFrame, changes: D
 
 # --- constraints -----------------------------------------------------------
 
+class SurrogateKeyCollision(RuntimeError):
+    """Raised before facts are written when two members of a dimension share a surrogate key."""
+
+
+# Per dimension: surrogate key and natural key.
+MEMBER_KEYS = {
+    "container": ("container_sk", "container_no"),
+    "port": ("port_sk", "port_code"),
+    "customer": ("customer_sk", "customer_id"),
+    "vessel": ("vessel_sk", "vessel_id"),
+}
+
+
+def shared_surrogate_keys(dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Members (for containers: versions) that share a surrogate key with another member of the same dimension.
+
+    ``dimensions`` maps the names in `MEMBER_KEYS` to tables. Keys that are equal in different dimensions are no collision.
+    """
+    members = None
+    for name, (key, member) in MEMBER_KEYS.items():
+        valid_from = F.col("valid_from") if name == "container" else F.lit(None).cast("date")
+        part = dimensions[name].select(F.lit(name).alias("dimension"), F.col(key).alias("_sk"), F.col(member).alias("member"), valid_from.alias("valid_from"))
+        members = part if members is None else members.unionByName(part)
+    members = members.distinct()
+    shared = members.groupBy("dimension", "_sk").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    return members.join(shared, ["dimension", "_sk"], "left_semi").select("dimension", "member", "valid_from")
+
+
 def count_duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """One-row frame: rows whose key appears more than once."""
     return (

@@ -150,7 +150,6 @@ def upsert_fact_segments(store, resolved: DataFrame, batch_id: int, observation=
     return {"mode": "replace", "segments": keep + [seg]}, len(touched)
 
 
-
 def outdated_versions(before: DataFrame, after: DataFrame, container_dim: DataFrame) -> DataFrame:
     """Facts that pointed to another container version before than after, with what both versions state of the container."""
     versions = container_dim.select("container_no", "valid_from", "owner_type", "container_type")
@@ -162,3 +161,14 @@ def outdated_versions(before: DataFrame, after: DataFrame, container_dim: DataFr
         "event_id", "container_no", "event_ts", "stale_from", "version_from", "stale_owner_type", "owner_type",
         "stale_container_type", "container_type",
     )
+
+
+def event_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Events whose fact row differs between two builds: added, withdrawn or corrected, with type and time in each."""
+    def side(fact: DataFrame, name: str) -> DataFrame:
+        return fact.select("event_id", F.struct(*FACT_COLUMNS).alias(name))
+
+    both = side(before, "_b").join(side(after, "_a"), "event_id", "full_outer").filter(~F.col("_b").eqNullSafe(F.col("_a")))
+    change = F.when(F.col("_b").isNull(), "added").when(F.col("_a").isNull(), "withdrawn").otherwise("corrected")
+    values = (F.col(f"_{name[0]}.{column}").alias(f"{column}_{name}") for column in ("event_type", "event_ts") for name in ("before", "after"))
+    return both.select("event_id", change.alias("change"), *values)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import last_path_segment
-from ..schemas import DETENTION, UNKNOWN
-from .analytics import with_customer_name
+from ..operators.dimensions import UNKNOWN_CONTAINER
+from ..schemas import CHARGE_COLUMNS, DETENTION, EVENT_TYPES, FACT_COLUMNS, QUARANTINE_COLUMNS, UNKNOWN
+from .analytics import late_return_streaks, with_customer_name
 
 
 def _count(df: DataFrame, label: str, name: str = "layer") -> DataFrame:
@@ -105,8 +106,11 @@ def charge_summary(charges: DataFrame) -> DataFrame:
     )
 
 
-def slowest_returners(charges: DataFrame, shippers: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` customer names with the longest mean closed detention (ties by name), with its cost."""
+def slowest_returners(charges: DataFrame, shippers: DataFrame, n: int = 10, watch_list: DataFrame | None = None) -> DataFrame:
+    """The ``n`` customer names with the longest mean closed detention (ties by name), with its cost.
+
+    With a ``watch_list`` of ``customer_id``, a column ``on_watch_list`` tells which names belong to a listed customer.
+    """
     closed = charges.filter((F.col("charge_type") == DETENTION) & ~F.col("is_open"))
     per_id = closed.groupBy("customer_id").agg(
         F.sum("charge_days").alias("_days"), F.sum("charge_usd").alias("_usd"), F.count(F.lit(1)).alias("_n"))
@@ -114,11 +118,104 @@ def slowest_returners(charges: DataFrame, shippers: DataFrame, n: int = 10) -> D
         F.sum("_usd").cast("decimal(18,2)").alias("detention_usd"), F.sum("_n").cast("long").alias("closed_cycles"),
         (F.sum("_days").cast("decimal(38,18)") / F.sum("_n")).alias("_exact"),
     )
-    top = per.orderBy(F.col("_exact").desc(), F.col("customer_name").asc()).limit(n)
-    return top.select(
+    top = per.orderBy(F.col("_exact").desc(), F.col("customer_name").asc()).limit(n).select(
         "customer_name", F.round(F.col("_exact"), 1).cast("decimal(6,1)").alias("avg_detention_days"),
         "detention_usd", "closed_cycles",
     )
+    if watch_list is None:
+        return top
+    watched = with_customer_name(watch_list.select("customer_id"), shippers).select("customer_name").distinct()
+    return top.join(watched.withColumn("_watched", F.lit(True)), "customer_name", "left").withColumn(
+        "on_watch_list", F.coalesce("_watched", F.lit(False))).drop("_watched")
+
+
+def late_returner_recall(charges: DataFrame, shippers: DataFrame, planted: DataFrame) -> DataFrame:
+    """How the late-return reports rank every known customer with closed detention, and which of them were ``planted``.
+
+    Customers are told apart by id. The rank is taken over one row per customer, however many charges they have.
+    """
+    closed = charges.filter((F.col("charge_type") == DETENTION) & ~F.col("is_open") & (F.col("customer_id") != UNKNOWN))
+    per = closed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("closed_cycles"), F.sum("charge_days").cast("decimal(20,0)").alias("_days"))
+    ranked = per.withColumn("_mean", F.col("_days") / F.col("closed_cycles").cast("decimal(20,0)")).withColumn(
+        "detention_rank", F.rank().over(Window.orderBy(F.col("_mean").desc())))
+    streaks = late_return_streaks(charges, shippers).groupBy("customer_id").agg(F.count(F.lit(1)).alias("late_streaks"))
+    marked = planted.select("customer_id").distinct().withColumn("is_planted", F.lit(True))
+    return ranked.join(marked, "customer_id", "left").join(streaks, "customer_id", "left").select(
+        "customer_id", F.coalesce("is_planted", F.lit(False)).alias("is_planted"), "closed_cycles",
+        F.round("_mean", 1).cast("decimal(6,1)").alias("avg_detention_days"), "detention_rank", F.coalesce("late_streaks", F.lit(0).cast("long")).alias("late_streaks"),
+    )
+
+
+def missing_event_reports(fact: DataFrame, shipments: DataFrame, voyages: DataFrame, as_of, grace_days: int = 3) -> DataFrame:
+    """Events of a booking that nobody reported although they must have happened, with the port to ask for them.
+
+    An event must have happened when a later one of the booking is reported, or, for loading and discharge, when the
+    voyage's date lies at least ``grace_days`` before ``as_of``. Events are folded to one row of flags per booking before
+    they meet the bookings.
+    """
+    seen = fact.filter(F.col("booking_ref").isNotNull()).groupBy("booking_ref").agg(
+        *(F.bool_or(F.col("event_type") == t).alias(f"_{t}") for t in EVENT_TYPES))
+    dates = voyages.select("voyage_no", F.to_date("departure_ts").alias("_LOAD_on"), F.to_date("arrival_ts").alias("_DISC_on"))
+    booked = shipments.join(seen, "booking_ref", "left").join(dates, "voyage_no", "left").withColumn("_due", F.date_sub(F.lit(as_of), grace_days))
+
+    def gap(i: int, event_type: str) -> F.Column:
+        later = F.lit(False)
+        for t in EVENT_TYPES[i + 1:]:
+            later = later | F.coalesce(f"_{t}", F.lit(False))
+        reason = F.when(F.coalesce(f"_{event_type}", F.lit(False)), F.lit(None)).when(later, "later event")
+        if event_type in ("LOAD", "DISC"):
+            reason = reason.when(F.col(f"_{event_type}_on") <= F.col("_due"), "voyage date")
+        port = "origin_port" if event_type == "LOAD" else "destination_port"
+        return F.struct(F.lit(event_type).alias("event_type"), reason.alias("reason"), F.col(port).alias("port_code"))
+
+    gaps = F.array(*(gap(i, t) for i, t in enumerate(EVENT_TYPES)))
+    return booked.select("booking_ref", "container_no", "customer_id", "voyage_no", F.inline(gaps)).filter(F.col("reason").isNotNull()).select(
+        "booking_ref", "event_type", "reason", "port_code", "container_no", "customer_id", "voyage_no")
+
+
+def mixed_up_members(shared: DataFrame, fact: DataFrame) -> DataFrame:
+    """The dimension members that share a surrogate key (see `dimensions.shared_surrogate_keys`) and the events of each."""
+    nobody = F.lit(UNKNOWN_CONTAINER["valid_from"])
+
+    def member(dimension: str, column: str, valid_from: F.Column = nobody) -> F.Column:
+        return F.struct(F.lit(dimension).alias("dimension"), F.col(column).alias("member"), valid_from.alias("_from"))
+
+    members = F.array(
+        member("container", "container_no", F.coalesce("version_from", nobody)), member("port", "port_code"),
+        member("customer", "customer_id"), member("vessel", "vessel_id"),
+    )
+    events = fact.select(F.inline(members)).groupBy("dimension", "member", "_from").agg(F.count(F.lit(1)).alias("events"))
+    return shared.withColumn("_from", F.coalesce("valid_from", nobody)).join(events, ["dimension", "member", "_from"], "left").select(
+        "dimension", "member", "valid_from", F.coalesce("events", F.lit(0).cast("long")).alias("events"))
+
+
+# Tables of a build that are compared row by row: their columns, and the column that names a row besides container and booking.
+BUILD_TABLES = {
+    "event fact": (FACT_COLUMNS, "event_id"),
+    "quarantined cycles": (QUARANTINE_COLUMNS, "issue"),
+    "charges": (CHARGE_COLUMNS, "charge_type"),
+}
+
+
+def row_differences(left: DataFrame, right: DataFrame, columns: list[str], names=("left", "right")) -> DataFrame:
+    """Every row that one of two tables holds and the other lacks, with ``only_in``; null equals null, and copies count.
+
+    Both tables go through one grouping, which adds up equal rows before the shuffle.
+    """
+    both = left.select(*columns, F.lit(1).alias("_n")).unionByName(right.select(*columns, F.lit(-1).alias("_n")))
+    surplus = both.groupBy(*columns).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+    return surplus.select(*columns, F.when(F.col("_n") > 0, names[0]).otherwise(names[1]).alias("only_in"),
+                          F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_n"))).alias("_copy")).drop("_copy")
+
+
+def build_differences(left: dict[str, DataFrame], right: dict[str, DataFrame], names=("left", "right")) -> DataFrame:
+    """The row differences of two warehouse builds over the tables in `BUILD_TABLES`; equal builds give no row."""
+    parts = []
+    for table, (columns, item) in BUILD_TABLES.items():
+        usd = F.col("charge_usd") if table == "charges" else F.lit(None)
+        parts.append(row_differences(left[table], right[table], columns, names).select(
+            F.lit(table).alias("table_name"), "only_in", "container_no", "booking_ref", F.col(item).alias("item"), usd.cast("decimal(12,2)").alias("charge_usd")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def median_pivot(df: DataFrame, rows: list[str], label: str, value: str, labels: list[str]) -> DataFrame:

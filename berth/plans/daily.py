@@ -160,6 +160,12 @@ class Warehouse:
         raw = self.spark.read.parquet(*(s["path"] for s in raw_segs)).select(*RAW_COLUMNS)
         staged_before = self.store.read("staged_events")
         loaded = staged_before.select("event_id") if staged_before is not None else None
+        segments, accepted, refused = self._write_staged(raw, loaded)
+        self.store.commit({table: {"mode": "append", "segments": [seg]} for table, seg in segments.items()}, {"stg_mark": new_mark})
+        return {"read": accepted + refused, "inserted": accepted, "rejected": refused}
+
+    def _write_staged(self, raw: DataFrame, loaded: DataFrame | None) -> tuple[dict, int, int]:
+        """Stage raw lines as one batch into uncommitted segments; also returns how many were accepted and refused."""
         classified = cleanse.classify_events(raw, loaded).persist()
         try:
             stamp = F.lit(self.run_id).cast("long")
@@ -172,12 +178,7 @@ class Warehouse:
             s2 = self.store.write_segment("rejected_events", rej.observe(o2, F.count(F.lit(1)).alias("n")), self.run_id)
         finally:
             classified.unpersist()
-        self.store.commit({
-            "staged_events": {"mode": "append", "segments": [s1]},
-            "rejected_events": {"mode": "append", "segments": [s2]},
-        }, {"stg_mark": new_mark})
-        a, r = o1.get["n"], o2.get["n"]
-        return {"read": a + r, "inserted": a, "rejected": r}
+        return {"staged_events": s1, "rejected_events": s2}, o1.get["n"], o2.get["n"]
 
     def load_dimensions(self, now) -> dict:
         """Calendar, type 1 dimensions and the container history, each replaced with its upserted version."""
@@ -204,8 +205,16 @@ class Warehouse:
         self.store.replace("dim_container", cdim, self.run_id)
         return {"read": changes.count(), "inserted": None, "rejected": None}
 
+    def shared_surrogate_keys(self) -> DataFrame:
+        """Stored dimension members that share a surrogate key; there should be none."""
+        tables = {"container": "dim_container", "port": "dim_ports", "customer": "dim_shippers", "vessel": "dim_vessels"}
+        return dims.shared_surrogate_keys({name: self.store.read(table) for name, table in tables.items()})
+
     def _resolved(self, staged: DataFrame) -> DataFrame:
-        """Fact rows of staged events by the dimensions as they are stored now."""
+        """Fact rows of staged events by the dimensions as they are stored now; refused while members share a surrogate key."""
+        mixed_up = self.shared_surrogate_keys().first()
+        if mixed_up is not None:
+            raise dims.SurrogateKeyCollision(f"{mixed_up.dimension} {mixed_up.member} shares its surrogate key with another member")
         st = self._staged_snapshot
         return facts.resolve_dimensions(
             staged.select(*STAGED_COLUMNS), self.store.read("dim_container"), st("ports"), st("shipments"), st("shippers"),
@@ -343,16 +352,65 @@ class Warehouse:
 
         def rebuild() -> dict:
             staged = self.store.segments("staged_events")
-            obs = _count_obs("rebuilt")
-            fact = self._resolved(self.spark.read.parquet(*(s["path"] for s in staged))).select(*FACT_STORE_COLUMNS, F.lit(self.run_id).cast("long").alias("batch_id"))
-            seg = self.store.write_segment("event_fact", fact.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
+            seg, rows = self._write_fact(staged)
             self.store.commit({"event_fact": {"mode": "replace", "segments": [seg]}}, {"fact_mark": max(s["batch_id"] for s in staged)})
-            return {"read": obs.get["n"], "inserted": obs.get["n"], "rejected": 0}
+            return {"read": rows, "inserted": rows, "rejected": 0}
 
         self._step("rebuild_event_fact", rebuild)
         self.reprice(as_of, now)
         return facts.outdated_versions(before, self.store.read("event_fact"), self.store.read("dim_container"))
 
+    def _write_fact(self, staged: list[dict]) -> tuple[dict, int]:
+        """The whole fact of some staged segments in a new, uncommitted segment, and its number of rows."""
+        obs = _count_obs("rebuilt")
+        stamp = F.lit(self.run_id).cast("long").alias("batch_id")
+        fact = self._resolved(self.spark.read.parquet(*(s["path"] for s in staged))).select(*FACT_STORE_COLUMNS, stamp)
+        return self.store.write_segment("event_fact", fact.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id), obs.get["n"]
+
+    def apply_redeliveries(self, as_of=None, now=None) -> DataFrame:
+        """Replace files that were delivered again by their latest delivery, rebuild from them, and return the events this changes.
+
+        A daily load keeps a path's first delivery. This job takes the latest one, whole: lines that it no longer holds are
+        withdrawn. Everything is then staged as one batch, as a first load of the corrected files would. Raw lines, staging
+        and fact change in one commit; only stored batches with lines of such files are written anew in the raw layer. Run
+        again without new deliveries, it changes nothing and returns no row. A delivery without lines replaces nothing.
+        """
+        self._begin()
+        before = self.store.read("event_fact")
+        replaced = []
+
+        def apply() -> dict:
+            manifest, obs = self.store.read("file_manifest"), _count_obs("again")
+            stamp = F.lit(self.run_id).cast("long").alias("batch_id")
+            again = ev_src.redelivered_lines(self.landed(), manifest).select("*", stamp)
+            new = self.store.write_segment("raw_events", again.observe(obs, F.count(F.lit(1)).alias("n")), self.run_id)
+            if not obs.get["n"]:
+                return {"read": 0, "inserted": 0, "rejected": 0}
+            files = ev_src.manifest_rows(self.spark.read.parquet(new["path"])).select("*", stamp)
+            touched = self.store.segments_holding("raw_events", files, "source_file")
+            rest = self.spark.read.parquet(*(s["path"] for s in touched)).join(files, "source_file", "left_anti")
+            paths = {s["path"] for s in touched}
+            raw = [s for s in self.store.segments("raw_events") if s["path"] not in paths]
+            raw += [self.store.write_segment("raw_events", rest, self.run_id), new]
+            lines = self.spark.read.parquet(*(s["path"] for s in raw)).select(*RAW_COLUMNS)
+            segments, accepted, refused = self._write_staged(lines, None)
+            segments["event_fact"], _ = self._write_fact([segments["staged_events"]])
+            in_force = manifest.join(files, "source_file", "left_anti").unionByName(files)
+            segments["file_manifest"] = self.store.write_segment("file_manifest", in_force, self.run_id)
+            staged = self.spark.read.parquet(segments["staged_events"]["path"])
+            segments["calendar_days"] = self.store.write_segment("calendar_days", dims.build_calendar(self.spark, staged).coalesce(1), self.run_id)
+            changes = {table: {"mode": "replace", "segments": [seg]} for table, seg in segments.items()}
+            marks = dict.fromkeys(("raw_mark_candidate", "stg_mark", "fact_mark"), self.run_id)
+            self.store.commit(changes | {"raw_events": {"mode": "replace", "segments": raw}}, marks)
+            replaced.append(new)
+            return {"read": accepted + refused, "inserted": accepted, "rejected": refused}
+
+        self._step("apply_redeliveries", apply)
+        if not replaced:
+            return facts.event_changes(before.limit(0), before.limit(0))
+        self.reprice(as_of, now)
+        return facts.event_changes(before, self.store.read("event_fact"))
+
     def daily_load(self, until=None, as_of=None, now=None, stop_after: str | None = None, fail_on_error: bool = True):
         """The whole daily job; returns the published charges."""
         self._begin()

@@ -19,7 +19,7 @@ from ..schemas import CHARGE_COLUMNS, CHECK_COLUMNS, CYCLE_COLUMNS, FACT_COLUMNS
 from ..sources import events as ev_src
 from ..sources import tables as src
 from ..sources.store import shared_folder
-from . import accrual, analytics, audit, marts
+from . import accrual, analytics, audit, billing, marts
 from .daily import Warehouse
 from .model import Model, StoredModel, layers
 
@@ -235,6 +235,13 @@ def charge_adjustments(spark, folder, split=_dt.date(2026, 5, 31)):
     return accrual.charge_adjustments(before, wh.daily_load())
 
 
+def issue_invoices(spark, folder, as_of=None):
+    """Load the warehouse and bill its closed charges."""
+    wh = new_warehouse(spark, folder)
+    wh.daily_load(as_of=as_of)
+    return billing.issue_invoices(wh)
+
+
 def refresh_reports(wh: Warehouse) -> DataFrame:
     """Replace the stored report tables with what the warehouse holds now, in one commit; a row per table.
 
@@ -417,6 +424,11 @@ def unknown_member_counts(spark, folder):
     return audit.unknown_member_counts(layers(spark, folder).fact)
 
 
+def missing_event_reports(spark, folder, as_of=None, grace_days=3):
+    m = layers(spark, folder)
+    return audit.missing_event_reports(m.fact, m.snapshot("shipments"), m.snapshot("voyages"), m.as_of(as_of), grace_days)
+
+
 def late_arrivals(spark, folder):
     return audit.late_arrivals(layers(spark, folder).staged)
 
@@ -434,6 +446,6 @@ def charge_summary(spark, folder, as_of=None):
     return audit.charge_summary(layers(spark, folder).charges(as_of))
 
 
-def slowest_returners(spark, folder, as_of=None, n=10):
+def slowest_returners(spark, folder, as_of=None, n=10, watch_list=None):
     m = layers(spark, folder)
-    return audit.slowest_returners(m.charges(as_of), m.snapshot("shippers"), n)
+    return audit.slowest_returners(m.charges(as_of), m.snapshot("shippers"), n, watch_list)

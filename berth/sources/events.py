@@ -87,6 +87,15 @@ def new_lines(eligible: DataFrame, manifest: DataFrame | None, raw: DataFrame |
     return unknown.unionByName(rest.select(*unknown.columns)), True
 
 
+def redelivered_lines(landed: DataFrame, manifest: DataFrame) -> DataFrame:
+    """All lines of the latest delivery of every loaded path that was delivered again after the delivery in force."""
+    latest = landed.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
+    in_force = manifest.select("source_file", F.col("received_at").alias("_in_force"))
+    again = latest.join(in_force, "source_file").filter(F.col("received_at") > F.col("_in_force"))
+    lines = landed.join(again, ["source_file", "received_at"], "left_semi").withColumn("file_date", file_date_of("source_file"))
+    return lines.select(*RAW_COLUMNS).distinct()
+
+
 def merged_manifest(rows: DataFrame) -> DataFrame:
     """One row per path out of the manifest rows of its pieces."""
     return rows.groupBy("source_file", "file_date", "received_at").agg(F.sum("row_count").alias("row_count"), F.max("batch_id").alias("batch_id"))

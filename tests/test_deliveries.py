@@ -2,11 +2,13 @@
 
 import datetime as _dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from berth.operators import facts
+from berth.operators.dimensions import SurrogateKeyCollision
 from berth.plans import audit
-from berth.plans.daily import Warehouse
+from berth.plans.daily import StopRequested, Warehouse
 from berth.schemas import EVENT_FIELDS
 from berth.sources.store import shared_folder
 from berth.sources.tables import SNAPSHOT_COLUMNS, read_snapshot
@@ -117,3 +119,38 @@ def test_outdated_versions_ignores_unknown_containers(spark):
     fact = spark.createDataFrame([("EV1", "UNKNOWN", None, _dt.datetime(2026, 4, 1), "40DC")], "event_id string, container_no string, version_from date, event_ts timestamp_ntz, container_type string")
     dim = spark.createDataFrame([("UNKNOWN", None, "UNKNOWN", "UNKNOWN")], "container_no string, valid_from date, owner_type string, container_type string")
     assert facts.outdated_versions(fact, fact, dim).count() == 0
+
+
+def test_latest_delivery_replaces_a_loaded_file(spark):
+    first, second = "in/events_2026-04-03.csv", "in/events_2026-04-11.csv"
+    wrong = (*DISCHARGED[:3], "2026-04-04 05:20:00", *DISCHARGED[4:])
+    loaded = landed(spark, {first: [wrong, ("EV7", *GATED_OUT[1:])], second: [GATED_OUT, RETURNED]})
+    again = loaded.unionByName(landed(spark, {first: [DISCHARGED, ("EV6", "", *GATED_OUT[2:])]}, RECEIVED + _dt.timedelta(days=2)))
+    root = shared_folder(spark, "test")
+
+    def warehouse(lines, folder=root):
+        return Warehouse(spark, folder, "", snapshots=_master(spark), landed=lines)
+
+    warehouse(loaded).daily_load(as_of=AS_OF)
+    assert warehouse(loaded).apply_redeliveries(AS_OF).isEmpty()
+    changes = warehouse(again).apply_redeliveries(AS_OF).collect()
+    assert {r.event_id: (r.change, r.event_ts_before, r.event_ts_after) for r in changes} == {
+        "EV1": ("corrected", _dt.datetime(2026, 4, 4, 5, 20), _dt.datetime(2026, 4, 3, 5, 20)), "EV7": ("withdrawn", _dt.datetime(2026, 4, 6), None)}
+    warehouse(again).daily_load(as_of=AS_OF)
+    assert warehouse(again).apply_redeliveries(AS_OF).isEmpty()
+
+    whole = warehouse(again.filter((F.col("source_file") != first) | (F.col("received_at") > RECEIVED + _dt.timedelta(days=1))), shared_folder(spark, "test"))
+    whole.daily_load(as_of=AS_OF)
+    for table in ("raw_events", "file_manifest", "staged_events", "rejected_events", "event_fact", "calendar_days", "quarantine", "dd_charges"):
+        columns = [c for c in whole.table(table).columns if c not in ("batch_id", "stg_loaded_at", "rejected_at")]
+        assert audit.row_differences(whole.table(table), warehouse(again).table(table), columns).isEmpty(), table
+
+
+def test_facts_are_refused_while_two_versions_share_a_key(spark):
+    wh = Warehouse(spark, shared_folder(spark, "test"), "", snapshots=_master(spark), landed=landed(spark, {"in/events_2026-04-03.csv": [DISCHARGED]}))
+    with pytest.raises(StopRequested):
+        wh.daily_load(as_of=AS_OF, stop_after="load_dimensions")
+    wh.store.replace("dim_container", wh.table("dim_container").withColumn("container_sk", F.lit(5).cast("long")), wh.run_id)
+    with pytest.raises(SurrogateKeyCollision):
+        wh.load_event_fact()
+    assert wh.table("event_fact") is None
