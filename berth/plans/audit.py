@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import last_path_segment
+from ..functions.iso6346 import is_valid_container_no
+from ..functions.text import code, last_path_segment
 from ..operators.dimensions import UNKNOWN_CONTAINER
-from ..schemas import CHARGE_COLUMNS, DETENTION, EVENT_TYPES, FACT_COLUMNS, QUARANTINE_COLUMNS, UNKNOWN
+from ..operators.quality import STALE_DAYS, quarantine_cycles
+from ..schemas import (
+    CHARGE_COLUMNS, DETENTION, DUPLICATE_IN_BATCH, DUPLICATE_OF_LOADED, EVENT_TYPES, FACT_COLUMNS, INVALID_EVENT_TYPE, INVALID_TIMESTAMP,
+    MISSING_KEY, QUARANTINE_COLUMNS, UNKNOWN,
+)
 from .analytics import late_return_streaks, with_customer_name
 
 
@@ -275,6 +280,39 @@ def spot_check_charges(cases: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
+# Reject reasons of staging and the error type that each of them shows.
+ERROR_OF_REASON = {
+    MISSING_KEY: "missing_key", INVALID_TIMESTAMP: "invalid_timestamp", INVALID_EVENT_TYPE: "invalid_event_type",
+    DUPLICATE_IN_BATCH: "duplicate_event", DUPLICATE_OF_LOADED: "duplicate_event",
+}
+
+
+def staging_detections(rejected: DataFrame) -> DataFrame:
+    """``error_type, id`` of every refused line; the id is the event's."""
+    kinds = F.create_map(*(F.lit(text) for pair in ERROR_OF_REASON.items() for text in pair))
+    return rejected.select(kinds[F.col("reject_reason")].alias("error_type"), code("event_id").alias("id"))
+
+
+def error_detections(rejected: DataFrame, staged: DataFrame, fact: DataFrame, cycles: DataFrame, as_of) -> DataFrame:
+    """``error_type, id`` of every error that staging, the container check, the fact or the cycles show.
+
+    Errors of a line carry its event id; errors of a cycle carry ``<container>:<booking>``. A missing return shows once a
+    container has been out for as long as the quality checks allow.
+    """
+    def found(rows: DataFrame, error_type: str, key) -> DataFrame:
+        return rows.select(F.lit(error_type).alias("error_type"), key.alias("id"))
+
+    cycle, event = F.concat_ws(":", "container_no", "booking_ref"), F.col("event_id")
+    out = cycles.filter(F.col("exclude_reason").isNull() & F.col("gtin_ts").isNull() & (F.to_date("gtot_ts") <= F.date_sub(F.lit(as_of), STALE_DAYS)))
+    return (
+        staging_detections(rejected)
+        .unionByName(found(staged.filter(~is_valid_container_no("container_no")), "bad_check_digit", event))
+        .unionByName(found(fact.filter(F.col("port_code") == UNKNOWN), "unknown_port", event))
+        .unionByName(found(quarantine_cycles(cycles).filter("issue = 'GTOT before DISC'"), "out_of_order", cycle))
+        .unionByName(found(out, "missing_gtin", cycle))
+    )
+
+
 def recall(injected: DataFrame, detected: DataFrame) -> DataFrame:
     """Per error type, distinct injected ids against those among them that were detected.
 

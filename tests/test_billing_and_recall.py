@@ -81,3 +81,19 @@ def test_late_returner_recall_and_watch_list(spark):
     assert got == {"C1": (True, 30, Decimal("9.0"), 1, 1), "C2": (False, 1, Decimal("9.0"), 1, 0), "C3": (True, 4, Decimal("4.5"), 3, 0)}
     top = audit.slowest_returners(charges, shippers, 2, spark.createDataFrame([("C3",)], "customer_id string"))
     assert {r.customer_name: r.on_watch_list for r in top.collect()} == {"Unknown": False, "One": False}
+
+
+def test_error_detections(spark):
+    rejected = spark.createDataFrame([(" ev1 ", "duplicate in batch"), ("EV2", "missing key"), (None, "missing key")], "event_id string, reject_reason string")
+    staged = spark.createDataFrame([("EV3", "VDMU4812077"), ("EV4", "VDMU4812078")], "event_id string, container_no string")
+    fact = spark.createDataFrame([("EV3", "UNKNOWN"), ("EV4", "P1")], "event_id string, port_code string")
+    day = [_dt.datetime(2026, 1, d, 12) for d in range(1, 8)]
+    cycles = spark.createDataFrame([
+        ("BOX1", "B1", day[2], day[1], None, "sequence error"), ("BOX2", "B2", day[1], day[2], None, None),
+        ("BOX3", "B3", day[1], day[3], None, None), ("BOX4", "B4", day[1], day[2], day[3], None),
+    ], "container_no string, booking_ref string, disc_ts timestamp_ntz, gtot_ts timestamp_ntz, gtin_ts timestamp_ntz, exclude_reason string")
+    got = audit.error_detections(rejected, staged, fact, cycles, D(2026, 3, 4)).collect()
+    assert {(r.error_type, r.id) for r in got} == {
+        ("duplicate_event", "EV1"), ("missing_key", "EV2"), ("missing_key", None), ("bad_check_digit", "EV4"), ("unknown_port", "EV3"),
+        ("out_of_order", "BOX1:B1"), ("missing_gtin", "BOX2:B2"),
+    }
