@@ -146,3 +146,29 @@ def test_csv_line_numbers_across_splits(spark, tmp_path):
     assert all(r["event_id"].rsplit("-", 1)[1] == str(r["line_no"]) for r in got)
     assert df.columns == [f.name for f in LANDED_SCHEMA.fields]
     assert splits > 3
+
+
+def shuffles_of(df, column: str) -> int:
+    """How many exchanges of the plan, broadcasts aside, carry a column."""
+    steps = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    return sum(") Exchange" in s and f"{column}#" in s for s in steps)
+
+
+def test_lines_are_shuffled_once_at_most(spark, tmp_path):
+    # Made-up lines, stored first, as a plan over rows in memory looks different.
+    files = {f"in/events_2026-03-0{d}.csv": [(f"EV{d}", "BRTU1000101", "DISC", f"2026-03-0{d} 10:00:00", "P1", "B", None)] for d in (4, 5)}
+    landed(spark, files).write.parquet(str(tmp_path / "landed"))
+    lines = eligible_lines(spark.read.parquet(str(tmp_path / "landed")))
+    assert shuffles_of(lines, "booking_ref") == 0
+    loaded = spark.createDataFrame([("EV4",)], "event_id string")
+    for per_file in (False, True):
+        classified = cleanse.classify_events(lines, loaded, per_file)
+        assert shuffles_of(classified, "booking_ref") <= 1
+        assert {r.event_id: r.reject_reason for r in classified.collect()} == {"EV4": "duplicate of loaded event", "EV5": None}
+
+
+def test_copied_lines_collapse_and_numbers_may_have_gaps(spark):
+    # Made-up lines: numbers 1 and 40000 of one delivery, the second landed twice.
+    one = landed(spark, {"in/events_2026-03-04.csv": [("EV1", "BRTU1000101", "DISC", "2026-03-04 10:00:00", "P1", "B", None)]})
+    far = one.withColumn("line_no", one.line_no + 39_999)
+    assert sorted(r.line_no for r in eligible_lines(one.unionByName(far).unionByName(far)).collect()) == [1, 40_000]
