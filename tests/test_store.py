@@ -42,6 +42,16 @@ def test_upsert_rewrites_only_touched_segments(spark):
     assert ids["E3"] == ("P2", 4) and ids["E4"] == ("P1", 2) and ids["E6"] == ("P1", 4) and ids["E1"] == ("P1", 1)
 
 
+def test_upsert_looks_up_matches_without_resolving(spark):
+    # Made-up rows. Any use of the resolved rows' ids to find stored matches would fail here, as only the staged ids match.
+    store = TableStore(spark, shared_folder(spark, "store"))
+    store.append("event_fact", _rows(spark, [("E1", "P1", 1)]).withColumn("batch_id", F.lit(1).cast("long")), 1)
+    staged = spark.createDataFrame([("E1",)], "event_id string")
+    assert facts.upsert_fact_segments(store, _rows(spark, [("E9", "P1", 5)]), 2, staged=staged)[1] == 1
+    staged = spark.createDataFrame([("E9",)], "event_id string")
+    assert facts.upsert_fact_segments(store, _rows(spark, [("E9", "P1", 5)]), 2, staged=staged)[1] == 0
+
+
 def test_upsert_without_match_appends(spark):
     store = TableStore(spark, shared_folder(spark, "store"))
     store.append("event_fact", _rows(spark, [("E1", "P1", 1)]).withColumn("batch_id", F.lit(1).cast("long")), 1)
