@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from berth.functions.iso6346 import expected_check_digit, is_valid_container_no
 from berth.operators import cleanse
 from berth.schemas import LANDED_SCHEMA
-from berth.sources.events import eligible_lines, read_event_csv
+from berth.sources.events import eligible_lines, lines_to_load, manifest_rows, read_event_csv
 from tests.feed import landed
 
 GOOD = "2026-03-04 10:15:00"
@@ -172,3 +172,16 @@ def test_copied_lines_collapse_and_numbers_may_have_gaps(spark):
     one = landed(spark, {"in/events_2026-03-04.csv": [("EV1", "BRTU1000101", "DISC", "2026-03-04 10:00:00", "P1", "B", None)]})
     far = one.withColumn("line_no", one.line_no + 39_999)
     assert sorted(r.line_no for r in eligible_lines(one.unionByName(far).unionByName(far)).collect()) == [1, 40_000]
+
+
+def test_lines_of_loaded_files_are_not_read_again(spark, tmp_path):
+    # Made-up lines of two days, stored first, as only a plan over files shows what is read.
+    files = {f"in/events_2026-03-0{d}.csv": [(f"EV{d}", "BRTU1000101", "DISC", f"2026-03-0{d} 10:00:00", "P1", "B", None)] for d in (4, 5)}
+    landed(spark, files).write.parquet(str(tmp_path / "landed"))
+    feed = spark.read.parquet(str(tmp_path / "landed"))
+    raw = eligible_lines(feed)
+    rest, continued = lines_to_load(feed, manifest_rows(raw.filter("event_id = 'EV4'")), raw)
+    assert [r.event_id for r in rest.collect()] == ["EV5"] and not continued
+    nothing, continued = lines_to_load(feed, manifest_rows(raw), raw)
+    assert "FileScan" not in nothing._jdf.queryExecution().executedPlan().toString()
+    assert nothing.count() == 0 and not continued
