@@ -167,6 +167,32 @@ def test_lines_are_shuffled_once_at_most(spark, tmp_path):
         assert {r.event_id: r.reject_reason for r in classified.collect()} == {"EV4": "duplicate of loaded event", "EV5": None}
 
 
+def test_lines_are_shuffled_only_when_many_ids_repeat(spark, tmp_path, monkeypatch):
+    # Made-up lines, stored first, as a plan over rows in memory looks different.
+    def line(event_id, ts=GOOD):
+        return (event_id, "BRTU1000101", "DISC", ts, "P1", "B", None)
+
+    files = {"in/events_2026-03-04.csv": [line("EV1", "nope"), line("EV2"), line(None), line("EV4"), line("EV4 ")],
+             "in/events_2026-03-05.csv": [line("ev1"), line("EV2"), line("EV3"), line("  ")]}
+    landed(spark, files).write.parquet(str(tmp_path / "landed"))
+    lines = eligible_lines(spark.read.parquet(str(tmp_path / "landed")))
+    loaded = spark.createDataFrame([("EV3",)], "event_id string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for per_file, last in ((False, ["duplicate in batch"] * 2), (True, [None, "duplicate of loaded event"])):
+            expected = ["invalid timestamp", None, "missing key", None, "duplicate in batch", *last, "duplicate of loaded event", "missing key"]
+            for most, shuffles in ((cleanse.MOST_BROADCAST_IDS, 0), (0, 1)):
+                monkeypatch.setattr(cleanse, "MOST_BROADCAST_IDS", most)
+                classified = cleanse.classify_events(lines, loaded, per_file)
+                assert shuffles_of(classified, "booking_ref") == shuffles
+                assert [r.reject_reason for r in classified.orderBy("source_file", "line_no").collect()] == expected
+                monkeypatch.undo()
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_copied_lines_collapse_and_numbers_may_have_gaps(spark):
     # Made-up lines: numbers 1 and 40000 of one delivery, the second landed twice.
     one = landed(spark, {"in/events_2026-03-04.csv": [("EV1", "BRTU1000101", "DISC", "2026-03-04 10:00:00", "P1", "B", None)]})
