@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from berth.operators import cleanse, cycles as cyc, dimensions as dims, facts
 from tests.feed import snapshot
+from tests.test_staging import shuffles_of
 
 D = _dt.date
 
@@ -61,6 +62,30 @@ def test_point_in_time_switches_at_midnight(spark):
     assert got == {"E1": D(2026, 5, 23), "E2": D(2025, 7, 12), "E3": None, "E4": None}
 
 
+def test_small_lookup_tables_go_to_the_events(spark, tmp_path, monkeypatch):
+    # One made-up event, stored first, as a plan over rows in memory looks different.
+    event = ("E1", "BRTU6300296", "DISC", _dt.datetime(2026, 5, 23), "P1", "B1", "V1", "f", 1)
+    kinds = "event_id string, container_no string, event_type string, event_ts timestamp_ntz, port_code string, booking_ref string, voyage_no string, source_file string, line_no int"
+    spark.createDataFrame([event], kinds).write.parquet(str(tmp_path / "staged"))
+    dim = _dim(spark, [("BRTU6300296", "40RF", "LEASED", "2025-07-12")], [])
+    tables = [("P1", "port_code"), ("B1", "booking_ref", "C1", "customer_id"), ("C1", "customer_id"), ("V1", "voyage_no", "S1", "vessel_id"), ("S1", "vessel_id")]
+    lookups = [spark.createDataFrame([t[::2]], [*t[1::2]]) for t in tables]
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = []
+        for most in (facts.MOST_BROADCAST_ROWS, 0):
+            monkeypatch.setattr(facts, "MOST_BROADCAST_ROWS", most)
+            fact = facts.resolve_dimensions(spark.read.parquet(str(tmp_path / "staged")), dim, *lookups)
+            found.append(shuffles_of(fact, "event_id"))
+            row = fact.first()
+            assert (row.version_from, row.port_code, row.customer_id, row.vessel_id) == (D(2025, 7, 12), "P1", "C1", "S1")
+    finally:
+        spark.conf.set(limit, before)
+    assert found[0] == found[1] - 2
+
+
 def test_scd1_upsert_keeps_unchanged_time(spark):
     old = spark.createDataFrame([("P1", "One", "AA", _dt.datetime(2026, 1, 1)), ("P2", "Two", "BB", _dt.datetime(2026, 1, 1))],
                                 "port_code string, port_name string, country string, updated_at timestamp")
