@@ -63,10 +63,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, folder, "documents"), byte_bpe())
 
 
+#: Up to so many ids of trusted documents go to the texts (about 50 bytes each), which then need no shuffle.
+MOST_BROADCAST_IDS = 3_000_000
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict of every document, measured against all documents labelled good."""
     docs = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    if good.count() <= MOST_BROADCAST_IDS:
+        good = F.broadcast(good)
     return quality_rules.apply_quality_rules(docs, docs.join(good, "doc_id", "left_semi"))
 
 

@@ -107,6 +107,24 @@ def test_quality_rules_count_every_trusted_document(spark, tmp_path):
     assert ratios == {r.doc_id: pytest.approx(r.log_ratio, abs=1e-12) for r in expected}
 
 
+def test_few_trusted_ids_leave_texts_where_they_are(spark, tmp_path, monkeypatch):
+    table = spark.range(50).selectExpr("id as doc_id", "'crate of grain' as text", "int(id % 10 > 0) as quality")
+    table.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    table.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(quality_rules, "apply_quality_rules", lambda docs, trusted: trusted)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        for most, shuffled in ((queries.MOST_BROADCAST_IDS, False), (0, True)):
+            monkeypatch.setattr(queries, "MOST_BROADCAST_IDS", most)
+            trusted = queries.document_quality_rules(spark, str(tmp_path))
+            assert ("hashpartitioning" in trusted._jdf.queryExecution().executedPlan().toString()) == shuffled
+            assert trusted.count() == 45
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_similar_documents(docs, texts, empty):
     def members(text):
         words = _words(_low(text))
