@@ -1,6 +1,8 @@
 """Staging rules: normalising, the ordered reject reasons, first arrival wins, and batches."""
 
 import datetime as _dt
+import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -103,6 +105,17 @@ def test_check_digit(spark):
     assert got == [(8, True), (8, False), (None, False), (None, False), (None, False)]
 
 
+def test_check_digit_of_every_letter_in_code_that_the_jvm_compiles(spark, capsys):
+    numbers = [f"{letter}{other}{letter}{'UJZ'[i % 3]}{i * 38417 % 1_000_000:06d}0" for i, (letter, other) in enumerate(zip(string.ascii_uppercase, reversed(string.ascii_uppercase)))]
+    # Letters are worth 10 upward without the multiples of 11.
+    worth = {str(d): d for d in range(10)} | dict(zip(string.ascii_uppercase, (v for v in range(10, 39) if v % 11)))
+    expected = [sum(worth[c] << i for i, c in enumerate(n[:10])) % 11 % 10 for n in numbers]
+    checked = spark.createDataFrame([(n,) for n in numbers], "c string").select("c", expected_check_digit("c"), is_valid_container_no("c"))
+    assert [tuple(r) for r in checked.collect()] == [(n, d, d == 0) for n, d in zip(numbers, expected)]
+    checked.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000  # longer methods are interpreted
+
+
 def test_snapshot_failure_writes_nothing(spark, tmp_path):
     from tests.feed import snapshot
     bad = snapshot(spark, "containers", [("ABCU1234567", "20DC", "OWN", "2025-13-01")])
